@@ -34,6 +34,17 @@ def labelled(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) -
     return with_label(features(spark, data_dir, cfg), cfg)
 
 
+def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh work folder and read it back.
+
+    Cuts the lineage before a frame is read several times, and survives the
+    loss of executors because the copy lives in the shared work folder.
+    """
+    path = work_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the session's checkpoint folder.
 

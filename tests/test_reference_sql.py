@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from spendrisk.plans import export_reports, feed_reports
+from spendrisk.plans import export_reports, feed_reports, model_jobs
 from spendrisk.plans.reference import reference_names, reference_sql
 from tests.conftest import data_root
 from tests.frames import assert_same, duck
@@ -14,7 +14,7 @@ ORDERED = {"monthly_impulse_trend", "export_category_rates", "top_risk_cards", "
 
 
 def query(name: str):
-    for module in (feed_reports, export_reports):
+    for module in (feed_reports, export_reports, model_jobs):
         fn = getattr(module, name, None)
         if fn is not None:
             return fn
