@@ -14,9 +14,8 @@ SQL_DIR = Path(__file__).with_name("sql")
 _SHARED = ("labelled_feed", "card_features", "cleaned_feed")
 
 
-@lru_cache(maxsize=None)
-def reference_sql(name: str) -> str:
-    text = (SQL_DIR / f"{name}.sql").read_text()
+def expand_steps(text: str) -> str:
+    """Inline the shared steps named by ``@<step>`` tokens."""
     for step in _SHARED:
         token = f"@{step}"
         if token in text:
@@ -24,5 +23,10 @@ def reference_sql(name: str) -> str:
     return text
 
 
+@lru_cache(maxsize=None)
+def reference_sql(name: str) -> str:
+    return expand_steps((SQL_DIR / f"{name}.sql").read_text())
+
+
 def reference_names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
