@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 
 from spendrisk.config import Config, DEFAULT_CONFIG
 from spendrisk.functions import epoch_seconds, to_cents
+from spendrisk.session import stash
 
 KIND_COUNT = 0  # per-second count carried from before a chunk
 KIND_HALO = 1  # row copied from before a chunk
@@ -65,7 +66,7 @@ def card_statistics(keyed: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame
     )
 
 
-def _chunk_plan(keyed: DataFrame, stats: DataFrame, cfg: Config):
+def _chunk_plan(keyed: DataFrame, hot: DataFrame, cfg: Config):
     """Chunks of the hot cards, with the minutes that form their halos.
 
     Returns (minute_chunks, chunks, row_halo_minutes, count_halo_minutes):
@@ -74,20 +75,26 @@ def _chunk_plan(keyed: DataFrame, stats: DataFrame, cfg: Config):
     * chunks: card_id, chunk, chunk_start (rows before the chunk), first minute;
     * row_halo_minutes: card_id, _minute, target chunk whose row halo it feeds;
     * count_halo_minutes: card_id, _minute, target chunk whose count halo it feeds.
+
+    All four are small (one row per active minute of a hot card at most) and
+    are derived from one per-minute count, written once.
     """
     size = cfg.hot_card_rows
     reach = cfg.long_window_rows - 1
-    hot = stats.filter(F.col("n_in_card") > size).select("card_id")
     minutes = (
         keyed.join(hot, "card_id", "left_semi")
         .groupBy("card_id", "_minute")
         .agg(F.count(F.lit(1)).alias("_m_rows"))
     )
     by_time = Window.partitionBy("card_id").orderBy("_minute")
-    minutes = minutes.withColumn(
-        "_before",
-        F.coalesce(F.sum("_m_rows").over(by_time.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).withColumn("chunk", F.floor(F.col("_before") / size).cast("long"))
+    minutes = (
+        minutes.withColumn(
+            "_before",
+            F.coalesce(F.sum("_m_rows").over(by_time.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        )
+        .withColumn("chunk", F.floor(F.col("_before") / size).cast("long"))
+    )
+    minutes = stash(minutes, "hot-minutes")
     chunks = minutes.groupBy("card_id", "chunk").agg(
         F.min("_before").alias("chunk_start"), F.min("_minute").alias("_first_minute")
     )
@@ -128,22 +135,26 @@ def history_windows(keyed: DataFrame, stats: DataFrame, cfg: Config = DEFAULT_CO
 
     ``keyed`` is the cleaned feed with ``with_time_keys`` applied and an
     ``is_impulse_cat`` flag; every other column is carried through unchanged.
+    ``stats`` is ``card_statistics(keyed)``, best written once, since it is
+    read several times. Without hot cards no chunk plan is built and the plan
+    is a single exchange on the card.
     """
-    minute_chunks, chunks, row_halo, count_halo = _chunk_plan(keyed, stats, cfg)
     carried = [c for c in keyed.columns if c not in ("card_id", "_minute")]
-
-    main = (
-        keyed.join(minute_chunks, ["card_id", "_minute"], "left")
-        .withColumn("_hot", F.col("chunk").isNotNull())
-        .withColumn("chunk", F.coalesce(F.col("chunk"), F.lit(0).cast("long")))
-        .withColumn("_kind", F.lit(KIND_MAIN))
-        .withColumn("_w", F.lit(1).cast("long"))
-    )
-    hot_main = main.filter(F.col("_hot"))
-    halo_rows = (
-        hot_main.select("card_id", "_minute", "ts", "ts_unix", "txn_id", "amt", "is_impulse_cat")
-        .join(row_halo, ["card_id", "_minute"])
-        .select(
+    hot = stats.filter(F.col("n_in_card") > cfg.hot_card_rows).select("card_id")
+    if hot.isEmpty():
+        chunks = None
+        stacked = keyed.drop("_minute").withColumns(
+            {"chunk": F.lit(0).cast("long"), "_kind": F.lit(KIND_MAIN), "_w": F.lit(1).cast("long")}
+        )
+    else:
+        minute_chunks, chunks, row_halo, count_halo = _chunk_plan(keyed, hot, cfg)
+        main = (
+            keyed.join(minute_chunks, ["card_id", "_minute"], "left")
+            .withColumn("chunk", F.coalesce(F.col("chunk"), F.lit(0).cast("long")))
+            .withColumn("_kind", F.lit(KIND_MAIN))
+            .withColumn("_w", F.lit(1).cast("long"))
+        )
+        halo_rows = keyed.join(row_halo, ["card_id", "_minute"]).select(
             "card_id",
             F.col("_target").alias("chunk"),
             "ts",
@@ -154,18 +165,15 @@ def history_windows(keyed: DataFrame, stats: DataFrame, cfg: Config = DEFAULT_CO
             F.lit(KIND_HALO).alias("_kind"),
             F.lit(0).cast("long").alias("_w"),
         )
-    )
-    seconds = hot_main.groupBy("card_id", "_minute", "ts_unix").agg(F.count(F.lit(1)).alias("_w"))
-    count_rows = seconds.join(count_halo, ["card_id", "_minute"]).select(
-        "card_id",
-        F.col("_target").alias("chunk"),
-        "ts_unix",
-        F.lit(KIND_COUNT).alias("_kind"),
-        "_w",
-    )
-    stacked = main.drop("_minute", "_hot").unionByName(halo_rows, allowMissingColumns=True).unionByName(
-        count_rows, allowMissingColumns=True
-    )
+        count_rows = (
+            keyed.join(count_halo, ["card_id", "_minute"])
+            .groupBy("card_id", "_target", "ts_unix")
+            .agg(F.count(F.lit(1)).alias("_w"))
+            .select("card_id", F.col("_target").alias("chunk"), "ts_unix", F.lit(KIND_COUNT).alias("_kind"), "_w")
+        )
+        stacked = main.drop("_minute").unionByName(halo_rows, allowMissingColumns=True).unionByName(
+            count_rows, allowMissingColumns=True
+        )
 
     # Velocity: rows at or before this one minus rows at least six hours older.
     in_chunk = Window.partitionBy("card_id", "chunk")
@@ -198,10 +206,15 @@ def history_windows(keyed: DataFrame, stats: DataFrame, cfg: Config = DEFAULT_CO
         F.lag("ts_unix", 1).over(rows).alias("_prev_ts"),
     ).filter(F.col("_kind") == KIND_MAIN)
 
-    card_chunks = stats.join(chunks.select("card_id", "chunk", "chunk_start"), "card_id", "left").select(
-        "*",
-        F.coalesce(F.col("chunk"), F.lit(0).cast("long")).alias("_chunk"),
-    ).drop("chunk").withColumnRenamed("_chunk", "chunk")
+    if chunks is None:
+        card_chunks = stats.withColumns({"chunk": F.lit(0).cast("long"), "chunk_start": F.lit(0).cast("long")})
+    else:
+        card_chunks = (
+            stats.join(chunks.select("card_id", "chunk", "chunk_start"), "card_id", "left")
+            .withColumn("_chunk", F.coalesce(F.col("chunk"), F.lit(0).cast("long")))
+            .drop("chunk")
+            .withColumnRenamed("_chunk", "chunk")
+        )
     joined = featured.join(card_chunks, ["card_id", "chunk"])
     seq = F.coalesce(F.col("chunk_start"), F.lit(0)) + F.col("_rn") - F.col("_halo_n")
     gap = F.coalesce(F.col("ts_unix") - F.col("_prev_ts"), F.lit(0)).cast("long")
@@ -258,7 +271,7 @@ def card_features(clean: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     card statistics, ``gender_enc``, ``seq_no`` and ``n_in_card``.
     """
     keyed = with_time_keys(clean).withColumn("is_impulse_cat", impulse_flag(F.col("category"), cfg))
-    stats = card_statistics(keyed, cfg)
+    stats = stash(card_statistics(keyed, cfg), "card-stats")
     hist = history_windows(keyed, stats, cfg)
     long_ = cfg.long_window_rows
     is_eom = F.dayofmonth("ts") >= cfg.end_of_month_day

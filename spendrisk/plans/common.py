@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendrisk.config import Config, DEFAULT_CONFIG
 from spendrisk.operators.history import card_features
 from spendrisk.operators.rule import with_label
+from spendrisk.session import checkpoint_dir
 from spendrisk.sources.feed import CleanFeed, clean_feed, read_feed
 
 
@@ -49,10 +49,8 @@ def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the session's checkpoint folder.
 
     The cluster names a shared folder in ``spark.checkpoint.dir``; when it is
-    unset, as in local runs, a private temporary folder is made and set.
+    unset, as in local runs, a private temporary folder is made and set
+    (see ``spendrisk.session.checkpoint_dir``).
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = tempfile.mkdtemp(prefix="spendrisk-")
-        spark.sparkContext.setCheckpointDir(base)
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
     return f"{base.rstrip('/')}/spendrisk/{job}-{uuid.uuid4().hex[:12]}"
