@@ -139,6 +139,8 @@ def history_windows(keyed: DataFrame, stats: DataFrame, cfg: Config = DEFAULT_CO
     read several times. Without hot cards no chunk plan is built and the plan
     is a single exchange on the card.
     """
+    if cfg.hot_card_rows < cfg.long_window_rows:
+        raise ValueError("hot_card_rows must be at least long_window_rows, so a halo spans at most two chunks")
     carried = [c for c in keyed.columns if c not in ("card_id", "_minute")]
     hot = stats.filter(F.col("n_in_card") > cfg.hot_card_rows).select("card_id")
     if hot.isEmpty():

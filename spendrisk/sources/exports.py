@@ -77,6 +77,15 @@ def read_profile_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PROFILE_SCHEMA).option("header", True).csv(path)
 
 
+def _csv(writer):
+    """CSV with a header that keeps text exactly: no trimming of spaces."""
+    return (
+        writer.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+
+
 def write_scores(scored: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
     """Write card, time, amount, category, score and label under export names."""
     out = scored.select(
@@ -89,7 +98,7 @@ def write_scores(scored: DataFrame, path: str, fmt: str = "parquet", mode: str =
     )
     writer = out.write.mode(mode)
     if fmt == "csv":
-        writer.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
+        _csv(writer).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
     else:
         writer.parquet(path)
 
@@ -98,6 +107,6 @@ def write_profiles(profile_df: DataFrame, path: str, fmt: str = "parquet", mode:
     out = profile_df.withColumnRenamed("card_id", "cc_num").select(*[f.name for f in PROFILE_SCHEMA.fields])
     writer = out.write.mode(mode)
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        _csv(writer).csv(path)
     else:
         writer.parquet(path)
