@@ -1,8 +1,8 @@
 """The model half of the batch job: feature matrix, split, forest, scores, profiles.
 
 ``score_feed`` is the whole batch run: it cleans the feed, derives features,
-labels by rule, writes the labelled feature table once (cutting the lineage
-before the forest's many passes), fits the forest on the training part of the
+labels by rule, writes the labelled feature table with its split flags once
+(cutting the lineage before the forest's many passes), fits the forest on the training part of the
 stratified split, scores every row, writes the two exports and the model, and
 reports the riskiest cards. The registered queries are views of that run.
 """
@@ -119,7 +119,10 @@ def score_feed(spark: SparkSession, raw: DataFrame, out_dir: str, cfg: Config =
     codes.write.mode("overwrite").parquet(f"{out_dir}/category_codes")
     codes = spark.read.parquet(f"{out_dir}/category_codes")
     model_table(clean, codes, cfg).write.mode("overwrite").parquet(f"{out_dir}/model_table")
-    rows = split_flags(spark.read.parquet(f"{out_dir}/model_table"), cfg)
+    split_flags(spark.read.parquet(f"{out_dir}/model_table"), cfg).write.mode("overwrite").parquet(
+        f"{out_dir}/model_rows"
+    )
+    rows = spark.read.parquet(f"{out_dir}/model_rows")
     model = fit_forest(rows.filter(F.col("is_test") == 0), cfg)
     bundle = ForestBundle(model, codes)
     bundle.save(f"{out_dir}/model")
