@@ -133,10 +133,9 @@ def roc_curve(spark: SparkSession, df: DataFrame, score: str = "impulse_risk_sco
     totals = classes.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     n_pos = totals.select("P").scalar()
     n_neg = totals.select("N").scalar()
-    cum = ordered_totals(classes, "score", ["pos", "neg"], descending=True)
-    point = F.row_number().over(Window.orderBy(F.desc("score"))).cast("int")
+    cum = ordered_totals(classes.withColumn("one", F.lit(1)), "score", ["pos", "neg", "one"], descending=True)
     curve = cum.select(
-        point.alias("point"),
+        F.col("one_upto").cast("int").alias("point"),
         F.col("score").cast("double").alias("threshold"),
         F.try_divide(F.col("neg_upto").cast("double"), n_neg).alias("fpr"),
         F.try_divide(F.col("pos_upto").cast("double"), n_pos).alias("tpr"),

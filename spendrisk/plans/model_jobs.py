@@ -38,12 +38,12 @@ from spendrisk.sources.feed import clean_transactions
 CONTEXT_COLUMNS = ("card_id", "ts", "category")
 
 
-def model_table(clean: DataFrame, codes: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
-    """txn_id, context columns, the model features and the label of every row."""
+def model_table(
+    clean: DataFrame, codes: DataFrame, cfg: Config = DEFAULT_CONFIG, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """txn_id, context and ``keep`` columns, the model features and the label of every row."""
     lab = with_label(card_features(clean, cfg), cfg)
-    matrix = feature_matrix(lab, codes, cfg)
-    context = lab.select("txn_id", *CONTEXT_COLUMNS)
-    return matrix.join(context, "txn_id").select("txn_id", *CONTEXT_COLUMNS, *cfg.feature_columns, "impulse_label")
+    return feature_matrix(lab, codes, cfg, keep=(*CONTEXT_COLUMNS, *keep))
 
 
 def split_flags(labelled: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -239,10 +239,9 @@ def rescore(
     the score export; older rows are not rewritten.
     """
     clean = clean_transactions(raw, keep=("posted_at",))
-    new = clean.filter(F.col("posted_at") > cutoff)
-    touched = new.select("card_id").distinct()
-    history = clean.join(touched, "card_id", "left_semi").drop("posted_at")
-    rows = model_table(history, bundle.codes, cfg).join(new.select("txn_id"), "txn_id", "left_semi")
+    touched = clean.filter(F.col("posted_at") > cutoff).select("card_id").distinct()
+    history = clean.join(touched, "card_id", "left_semi")
+    rows = model_table(history, bundle.codes, cfg, keep=("posted_at",)).filter(F.col("posted_at") > cutoff)
     scored = predict(bundle.model, rows, cfg)
     out = scored.select("txn_id", "card_id", "impulse_risk_score", "impulse_label")
     if scores_path is not None:
