@@ -216,6 +216,13 @@ def held_out_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return auc.select((F.col("n_pos") + F.col("n_neg")).alias("n_test"), "auc")
 
 
+def held_out_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC curve of the forest's probability on the held-out rows, one point per
+    distinct probability, from (0, 0) to (1, 1)."""
+    preds = run_scoring(spark, data_dir).test_predictions
+    return evaluation.roc_curve(spark, preds, score="probability")
+
+
 def feature_importances(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     return _feature_importances(spark, run_scoring(spark, data_dir, cfg).bundle.model, cfg)
 

@@ -65,3 +65,15 @@ def test_one_class_is_an_error(run, spark):
     rows = spark.read.parquet(f"{run.out_dir}/model_table").filter(F.col("impulse_label") == 0).limit(200)
     with pytest.raises(ValueError):
         fit_forest(rows)
+
+
+def test_held_out_roc_curve_ends_at_one_and_agrees_with_auc(run, spark):
+    from spendrisk.operators.evaluation import roc_curve
+
+    pts = roc_curve(spark, run.test_predictions, score="probability").orderBy("point").collect()
+    assert pts[0].point == 0 and (pts[0].fpr, pts[0].tpr) == (0.0, 0.0)
+    assert math.isclose(pts[-1].fpr, 1.0) and math.isclose(pts[-1].tpr, 1.0)
+    assert [p.point for p in pts] == list(range(len(pts)))
+    area = sum((b.fpr - a.fpr) * (a.tpr + b.tpr) / 2 for a, b in zip(pts, pts[1:]))
+    auc = roc_auc_exact(run.test_predictions, score="probability").first().auc
+    assert math.isclose(area, auc, rel_tol=1e-9)
