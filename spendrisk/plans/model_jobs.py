@@ -32,7 +32,7 @@ from spendrisk.operators.rule import with_label
 from spendrisk.plans.common import cleaned, feed, materialize, work_dir
 from spendrisk.plans.export_reports import top_risk_cards_of
 from spendrisk.sources.exports import read_profile_table, write_profiles, write_scores
-from spendrisk.sources.feed import clean_transactions
+from spendrisk.sources.feed import clean_feed, clean_transactions
 
 # Columns kept beside the features so that scores and profiles need no re-join.
 CONTEXT_COLUMNS = ("card_id", "ts", "category")
@@ -104,6 +104,10 @@ class ScoringRun:
     def model_path(self) -> str:
         return f"{self.out_dir}/model"
 
+    @property
+    def quarantine_path(self) -> str:
+        return f"{self.out_dir}/quarantine"
+
 
 SCORED_COLUMNS = ("txn_id", "card_id", "ts", "amt", "category", "impulse_risk_score", "impulse_label")
 
@@ -114,7 +118,9 @@ def score_feed(spark: SparkSession, raw: DataFrame, out_dir: str, cfg: Config =
     Every write overwrites its folder, so a rerun after a stop leaves complete
     exports without duplicate rows.
     """
-    clean = clean_transactions(raw)
+    split = clean_feed(raw)
+    split.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    clean = split.clean
     codes = category_codes(clean)
     codes.write.mode("overwrite").parquet(f"{out_dir}/category_codes")
     codes = spark.read.parquet(f"{out_dir}/category_codes")

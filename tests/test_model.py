@@ -77,3 +77,15 @@ def test_held_out_roc_curve_ends_at_one_and_agrees_with_auc(run, spark):
     area = sum((b.fpr - a.fpr) * (a.tpr + b.tpr) / 2 for a, b in zip(pts, pts[1:]))
     auc = roc_auc_exact(run.test_predictions, score="probability").first().auc
     assert math.isclose(area, auc, rel_tol=1e-9)
+
+
+def test_held_out_report_supports_follow_the_split(run, spark):
+    from spendrisk.operators.evaluation import classification_report
+    from pyspark.sql import functions as F
+
+    rep = {r["class"]: r for r in classification_report(run.test_predictions).collect()}
+    counts = {r.impulse_label: r["count"] for r in run.test_predictions.groupBy("impulse_label").count().collect()}
+    assert rep["Normal"].support == counts[0] and rep["Impulse"].support == counts[1]
+    assert rep["accuracy"].support == sum(counts.values()) and rep["accuracy"].precision is None
+    quarantined = spark.read.parquet(run.quarantine_path)
+    assert quarantined.filter(F.col("reason").isNull()).count() == 0
