@@ -7,7 +7,7 @@ month, tier, bin) have few values, so the shuffles carry almost nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendrisk.config import Config, DEFAULT_CONFIG, RISK_TIERS
@@ -22,7 +22,7 @@ TRIGGER_FLAGS = (
 )
 
 
-def month_of(ts) -> "F.Column":
+def month_of(ts):
     return F.date_format(ts, "yyyy-MM")
 
 
@@ -253,7 +253,5 @@ def ranked(df: DataFrame, order_cols: list, k: int) -> DataFrame:
     Spark plans the limited sort as a per-partition top-k followed by a merge
     of at most k rows per partition.
     """
-    from pyspark.sql import Window
-
     top = df.orderBy(*order_cols).limit(k)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order_cols)).cast("int"))

@@ -110,6 +110,8 @@ class ScoringRun:
 
 
 SCORED_COLUMNS = ("txn_id", "card_id", "ts", "amt", "category", "impulse_risk_score", "impulse_label")
+# Feature flags the card profiles count, kept with the scored rows.
+PROFILE_FLAGS = ("is_night", "is_weekend", "eom_spike", "rapid_repeat")
 
 
 def score_feed(spark: SparkSession, raw: DataFrame, out_dir: str, cfg: Config = DEFAULT_CONFIG) -> ScoringRun:
@@ -134,8 +136,7 @@ def score_feed(spark: SparkSession, raw: DataFrame, out_dir: str, cfg: Config =
     bundle.save(f"{out_dir}/model")
 
     scored = predict(model, rows, cfg)
-    extra = [c for c in cfg.feature_columns if c not in SCORED_COLUMNS]
-    scored.select(*SCORED_COLUMNS, "is_test", "probability", "prediction", *extra).write.mode(
+    scored.select(*SCORED_COLUMNS, "is_test", "probability", "prediction", *PROFILE_FLAGS).write.mode(
         "overwrite"
     ).parquet(f"{out_dir}/scored")
     scored = spark.read.parquet(f"{out_dir}/scored")
