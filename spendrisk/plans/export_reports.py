@@ -126,6 +126,34 @@ def approx_export_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.roc_auc_binned(_scores(spark, data_dir))
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule-label share per ten-point band of the exported risk score.
+
+    A score of s falls in band min(floor(s / 10), 9), so 100 is in the top
+    band. All ten bands are listed; an empty band has n 0 and null shares.
+    """
+    scores = _scores(spark, data_dir)
+    band = F.least(F.floor(F.col("impulse_risk_score") / 10), F.lit(9)).cast("int")
+    stats = scores.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.avg(F.col("impulse_label").cast("double")) * 100).alias("impulse_pct"),
+        F.avg("impulse_risk_score").alias("mean_score"),
+    )
+    grid = spark.range(10).select(F.col("id").cast("int").alias("band"))
+    return (
+        grid.join(stats, "band", "left")
+        .select(
+            "band",
+            (F.col("band") * 10.0).alias("band_lo"),
+            (F.col("band") * 10.0 + 10.0).alias("band_hi"),
+            F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+            "impulse_pct",
+            "mean_score",
+        )
+        .orderBy("band")
+    )
+
+
 PERCENTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
 

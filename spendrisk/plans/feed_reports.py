@@ -13,7 +13,7 @@ from spendrisk.operators.forest import category_codes as _category_codes
 from spendrisk.operators.history import calendar_columns, essential_flag, impulse_flag
 from spendrisk.operators.rule import CRITERIA, with_criteria
 from spendrisk.plans.common import cleaned, feed, features, labelled
-from spendrisk.sources.feed import clean_transactions
+from spendrisk.sources.feed import QUARANTINE_REASONS, clean_feed, clean_transactions
 
 
 def clean_card_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +26,27 @@ def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned(spark, data_dir).quarantine
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records set aside per reason, and their share of all records; every
+    reason is listed, with 0 when none occurred."""
+    raw = feed(spark, data_dir)
+    quarantine = clean_feed(raw).quarantine
+    n_records = raw.agg(F.count(F.lit(1))).scalar()
+    reasons = spark.createDataFrame([(r, i) for i, r in enumerate(QUARANTINE_REASONS)], "reason string, _o int")
+    counts = quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("n_records"))
+    return (
+        reasons.join(counts, "reason", "left")
+        .select(
+            "reason",
+            F.coalesce(F.col("n_records"), F.lit(0)).cast("long").alias("n_records"),
+            "_o",
+        )
+        .withColumn("pct_of_records", F.try_divide(F.col("n_records") * 100.0, n_records))
+        .orderBy("_o")
+        .drop("_o")
+    )
+
+
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = feed(spark, data_dir)
     clean = clean_transactions(raw)

@@ -10,7 +10,7 @@ from tests.conftest import data_root
 from tests.frames import assert_same, duck
 
 # Queries whose row order is part of the result.
-ORDERED = {"monthly_impulse_trend", "export_category_rates", "top_risk_cards", "risk_watchlist", "sample_nudge_card", "tier_counts", "risk_score_histogram"}
+ORDERED = {"score_calibration", "quarantine_summary", "monthly_impulse_trend", "export_category_rates", "top_risk_cards", "risk_watchlist", "sample_nudge_card", "tier_counts", "risk_score_histogram"}
 
 
 def query(name: str):
