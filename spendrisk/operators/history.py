@@ -241,10 +241,12 @@ def history_windows(keyed: DataFrame, stats: DataFrame, cfg: Config = DEFAULT_CO
 
 
 def impulse_flag(category: Column, cfg: Config = DEFAULT_CONFIG) -> Column:
+    """1 when the category is exactly one of the impulse categories."""
     return category.isin(*cfg.impulse_categories).cast("int")
 
 
 def essential_flag(category: Column, cfg: Config = DEFAULT_CONFIG) -> Column:
+    """1 when the category is exactly one of the essential categories."""
     return category.isin(*cfg.essential_categories).cast("int")
 
 

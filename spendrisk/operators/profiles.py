@@ -37,6 +37,7 @@ def risk_tier(mean_score: Column, cfg: Config = DEFAULT_CONFIG) -> Column:
 
 
 def to_tenths(score: Column) -> Column:
+    """A score as a whole number of tenths."""
     return F.round(score * F.lit(10.0)).cast("long")
 
 

@@ -23,10 +23,12 @@ TRIGGER_FLAGS = (
 
 
 def month_of(ts):
+    """Calendar month of a timestamp as yyyy-MM."""
     return F.date_format(ts, "yyyy-MM")
 
 
 def label_prevalence(labelled: DataFrame) -> DataFrame:
+    """Flagged rows and their share of all rows."""
     return labelled.agg(
         F.sum("impulse_label").cast("long").alias("impulse_txns"),
         (F.avg(F.col("impulse_label").cast("double")) * 100).alias("impulse_pct"),
@@ -34,6 +36,7 @@ def label_prevalence(labelled: DataFrame) -> DataFrame:
 
 
 def hourly_spend_by_label(labelled: DataFrame) -> DataFrame:
+    """Mean amount per hour for label 0 and label 1 rows; 0 where an hour has none."""
     lab = F.col("impulse_label")
     return labelled.groupBy("hour").agg(
         F.coalesce(F.avg(F.when(lab == 0, F.col("amt"))), F.lit(0.0)).alias("normal_avg_amt"),
@@ -42,6 +45,7 @@ def hourly_spend_by_label(labelled: DataFrame) -> DataFrame:
 
 
 def category_impulse_rates(labelled: DataFrame) -> DataFrame:
+    """Flagged share and row count per category."""
     return labelled.groupBy("category").agg(
         (F.avg(F.col("impulse_label").cast("double")) * 100).alias("impulse_pct"),
         F.count(F.lit(1)).alias("txn_count"),
@@ -49,6 +53,7 @@ def category_impulse_rates(labelled: DataFrame) -> DataFrame:
 
 
 def day_of_month_profile(labelled: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Mean amount and flagged share per day of month, with the end-of-month mark."""
     return labelled.groupBy("day").agg(
         F.avg("amt").alias("avg_amt"),
         (F.avg(F.col("impulse_label").cast("double")) * 100).alias("impulse_pct"),
@@ -87,6 +92,7 @@ def trigger_rates(labelled: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFram
 
 
 def card_monthly_impulse_rates(labelled: DataFrame) -> DataFrame:
+    """Per card and month: rows, flagged rows, share, spend and flagged spend in cents-exact sums."""
     flagged = F.col("impulse_label") == 1
     cents = to_cents(F.col("amt"))
     return labelled.groupBy("card_id", month_of(F.col("ts")).alias("month")).agg(
@@ -106,6 +112,7 @@ def card_monthly_impulse_rates(labelled: DataFrame) -> DataFrame:
 
 
 def monthly_category_impulse_rates(labelled: DataFrame) -> DataFrame:
+    """Rows, flagged rows and their share per month and category."""
     return labelled.groupBy(month_of(F.col("ts")).alias("month"), "category").agg(
         F.count(F.lit(1)).alias("txn_count"),
         F.sum("impulse_label").cast("long").alias("impulse_count"),
@@ -186,6 +193,7 @@ def dashboard_kpis(scores: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def monthly_impulse_trend(scores: DataFrame) -> DataFrame:
+    """Flagged share per month of a score export, rounded half to even at one decimal."""
     return (
         scores.groupBy(month_of(F.col("trans_date_trans_time")).alias("month"))
         .agg(
@@ -198,6 +206,7 @@ def monthly_impulse_trend(scores: DataFrame) -> DataFrame:
 
 
 def export_category_rates(scores: DataFrame) -> DataFrame:
+    """Flagged share per category of a score export, one decimal, highest first."""
     return (
         scores.groupBy("category")
         .agg(

@@ -32,6 +32,7 @@ CRITERIA = (
 
 
 def criteria_columns(cfg: Config = DEFAULT_CONFIG) -> dict[str, Column]:
+    """The six criteria as 0/1 columns over a feature frame."""
     return {
         "c_impulse_cat": F.col("is_impulse_cat").cast("int"),
         "c_high_zscore": (F.col("amt_zscore") > cfg.zscore_min).cast("int"),
@@ -43,6 +44,7 @@ def criteria_columns(cfg: Config = DEFAULT_CONFIG) -> dict[str, Column]:
 
 
 def with_criteria(features: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Add the six criteria columns."""
     return features.withColumns(criteria_columns(cfg))
 
 

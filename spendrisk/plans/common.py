@@ -14,18 +14,22 @@ from spendrisk.sources.feed import CleanFeed, clean_feed, read_feed
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A named Parquet table of the data folder."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw transaction feed of the data folder, schema-checked."""
     return read_feed(spark, f"{data_dir.rstrip('/')}/card_txns.parquet")
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> CleanFeed:
+    """The cleaned feed and its quarantine."""
     return clean_feed(feed(spark, data_dir))
 
 
 def features(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Cleaned rows with every history feature."""
     return card_features(cleaned(spark, data_dir).clean, cfg)
 
 

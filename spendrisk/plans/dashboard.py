@@ -25,6 +25,7 @@ def _json_rows(report: DataFrame, order: list, columns: list[str]) -> DataFrame:
 
 
 def dashboard_data(spark: SparkSession, scores: DataFrame, profiles: DataFrame, short: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Dashboard figures, JSON series and watchlist from export frames, as one row."""
     kpis = reports.dashboard_kpis(scores, profiles)
     monthly = _json_rows(
         reports.monthly_impulse_trend(scores), [F.col("month")], ["month", "impulse_count", "total_count", "impulse_pct"]
@@ -56,6 +57,7 @@ def build_dashboard(spark: SparkSession, scores_path: str, profiles_path: str, s
 
 
 def build_dashboard_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard page data from the saved exports in a data folder."""
     root = data_dir.rstrip("/")
     return build_dashboard(
         spark,

@@ -21,30 +21,37 @@ def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards per exact risk tier of the profile export; absent tiers show 0."""
     return reports.tier_counts(spark, _profiles(spark, data_dir))
 
 
 def risk_score_histogram(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Fifty equal-width bins over the observed score range of the score export."""
     return reports.risk_score_histogram(spark, _scores(spark, data_dir), cfg.histogram_bins)
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of the dashboard from the two exports, as one row."""
     return reports.dashboard_kpis(_scores(spark, data_dir), _profiles(spark, data_dir))
 
 
 def monthly_impulse_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged share of exported rows per month, one decimal, months ascending."""
     return reports.monthly_impulse_trend(_scores(spark, data_dir))
 
 
 def export_category_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged share per category of the exported rows, one decimal, highest first."""
     return reports.export_category_rates(_scores(spark, data_dir))
 
 
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered label and value arrays for the monthly, category and tier charts."""
     return reports.chart_series(spark, _scores(spark, data_dir), _profiles(spark, data_dir))
 
 
 def risk_tiers_from_scores(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Per card of the score export: rows, exact mean and highest score, and tier."""
     return profiles.risk_tiers_from_scores(_scores(spark, data_dir), cfg)
 
 
@@ -52,15 +59,18 @@ TOP_CARD_COLUMNS = ("cc_num", "mean_risk_score", "risk_tier", "impulse_ratio", "
 
 
 def top_risk_cards_of(profile_df: DataFrame, k: int) -> DataFrame:
+    """The k profiles with the highest mean score (ties to the lower card), ranked."""
     order = [F.desc("mean_risk_score"), F.asc("cc_num")]
     return reports.ranked(profile_df, order, k).select("rank", *TOP_CARD_COLUMNS)
 
 
 def top_risk_cards(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """The ten profiles with the highest mean risk score."""
     return top_risk_cards_of(_profiles(spark, data_dir), cfg.top_cards)
 
 
 def watchlist_of(profile_df: DataFrame, short: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """The riskiest profiles with a shortened card number and one-line advice."""
     order = [F.desc("mean_risk_score"), F.asc("cc_num")]
     top = reports.ranked(profile_df, order, cfg.watchlist_size)
     return nudges.attach_short_nudge(top, short).select(
@@ -75,10 +85,12 @@ def watchlist_of(profile_df: DataFrame, short: DataFrame, cfg: Config = DEFAULT_
 
 
 def risk_watchlist(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """The dashboard's five riskiest cards with a shortened card number and one-line advice."""
     return watchlist_of(_profiles(spark, data_dir), table(spark, data_dir, "short_nudges"), cfg)
 
 
 def sample_nudge_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One example card (the lowest HIGH-tier card, else the lowest card) with its three messages."""
     chosen = nudges.sample_card(_profiles(spark, data_dir))
     catalogue = table(spark, data_dir, "nudge_catalogue")
     return (
@@ -96,6 +108,7 @@ def sample_nudge_card(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def card_nudges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every profile with its tier's ordered messages; unknown tiers take the LOW messages."""
     catalogue = table(spark, data_dir, "nudge_catalogue")
     return nudges.attach_nudges(_profiles(spark, data_dir), catalogue).select(
         "cc_num", "risk_tier", F.col("nudge_no").cast("int"), "nudge"
@@ -103,11 +116,13 @@ def card_nudges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def card_short_nudges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every profile with the one-line advice of its exact tier, or the empty string."""
     short = table(spark, data_dir, "short_nudges")
     return nudges.attach_short_nudge(_profiles(spark, data_dir), short).select("cc_num", "risk_tier", "nudge")
 
 
 def export_classification_report(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Precision, recall and F1 of the exported scores, predicting impulsive above 50."""
     scores = _scores(spark, data_dir).withColumn(
         "prediction", (F.col("impulse_risk_score") > cfg.score_threshold).cast("int")
     )
@@ -115,14 +130,17 @@ def export_classification_report(spark: SparkSession, data_dir: str, cfg: Config
 
 
 def export_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact area under the ROC curve of the exported scores; ties count one half."""
     return evaluation.roc_auc_exact(_scores(spark, data_dir))
 
 
 def export_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC points of the exported scores: the origin, then one per distinct score descending."""
     return evaluation.roc_curve(spark, _scores(spark, data_dir))
 
 
 def approx_export_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under the ROC curve over 1,000 score bins, within 0.005 of the exact area."""
     return evaluation.roc_auc_binned(_scores(spark, data_dir))
 
 

@@ -48,6 +48,7 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records, cleaned rows, quarantined records and exact distinct cards of the feed."""
     raw = feed(spark, data_dir)
     clean = clean_transactions(raw)
     n_records = raw.agg(F.count(F.lit(1))).scalar()
@@ -60,12 +61,14 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_features(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Hour, weekday (Monday 0), day, month, weekend/night/late-night/end-of-month flags and epoch seconds per row."""
     clean = cleaned(spark, data_dir).clean
     cols = calendar_columns(F.col("ts"), cfg)
     return clean.select("txn_id", *[c.alias(n) for n, c in cols.items()], epoch_seconds(F.col("ts")).alias("ts_unix"))
 
 
 def category_flags(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Whether each row's category is an impulse or an essential category (exact text match)."""
     clean = cleaned(spark, data_dir).clean
     return clean.select(
         "txn_id",
@@ -76,36 +79,44 @@ def category_flags(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CON
 
 
 def rolling_spend_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and sample deviation of each card's last 7 and last 30 amounts, the row included."""
     return features(spark, data_dir).select(
         "txn_id", "card_id", "rolling_mean_7", "rolling_std_7", "rolling_mean_30", "rolling_std_30"
     )
 
 
 def amount_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each amount lies from the card's last-30-row mean, in deviations (plus 1e-5)."""
     return features(spark, data_dir).select("txn_id", "card_id", "amt_zscore")
 
 
 def six_hour_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the card in the six hours up to each row, counting equal times in history order."""
     return features(spark, data_dir).select("txn_id", "card_id", F.col("txn_velocity_6h").cast("long"))
 
 
 def impulse_category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impulse-category share of each card's last ten rows."""
     return features(spark, data_dir).select("txn_id", "card_id", "impulse_cat_ratio_last10")
 
 
 def purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds since the card's previous row (0 on its first) and the rapid-repeat flag (under 300 s)."""
     return features(spark, data_dir).select("txn_id", "card_id", "time_since_last_txn", "rapid_repeat")
 
 
 def end_of_month_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card baseline over days before the 25th and the flag for end-of-month amounts above 1.5 times it."""
     return features(spark, data_dir).select("txn_id", "card_id", "eom_baseline", "eom_spike")
 
 
 def card_history_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row's 1-based position in its card's (time, row) history, and the card's row count."""
     return features(spark, data_dir).select("txn_id", "card_id", "ts", "seq_no", F.col("n_in_card").cast("long"))
 
 
 def card_spend_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card's row count, mean and sample deviation of amount over its whole history."""
     clean = cleaned(spark, data_dir).clean
     return clean.groupBy("card_id").agg(
         F.count(F.lit(1)).alias("n_txns"),
@@ -115,10 +126,12 @@ def card_spend_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbers for the distinct categories in code-point order, the model's category feature."""
     return _category_codes(cleaned(spark, data_dir).clean)
 
 
 def impulse_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six impulse criteria of every row, each 1 or 0."""
     return with_criteria(features(spark, data_dir)).select("txn_id", "card_id", *CRITERIA)
 
 
@@ -128,18 +141,22 @@ def flag_impulse_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows the rule flags, and what share of all rows."""
     return reports.label_prevalence(labelled(spark, data_dir))
 
 
 def card_behaviour_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-card counts, spend, top category, timing shares, spikes, repeats and rounded ratios."""
     return profiles.card_behaviour_profiles(labelled(spark, data_dir))
 
 
 def top_category_per_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card's most frequent category (ties to the smallest text) and its count."""
     return profiles.top_category_per_card(cleaned(spark, data_dir).clean)
 
 
 def hourly_spend_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean amount per hour of day for ordinary and for flagged rows (0 where none)."""
     return reports.hourly_spend_by_label(labelled(spark, data_dir))
 
 
@@ -149,18 +166,22 @@ def category_impulse_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def day_of_month_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean amount and flagged share per day of month, marking days 25 and later."""
     return reports.day_of_month_profile(labelled(spark, data_dir))
 
 
 def trigger_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each of six triggers fires, over all rows and over flagged rows."""
     return reports.trigger_rates(labelled(spark, data_dir))
 
 
 def card_monthly_impulse_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card and month: rows, flagged rows, their share, spend and flagged spend."""
     return reports.card_monthly_impulse_rates(labelled(spark, data_dir))
 
 
 def monthly_category_impulse_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged share per calendar month and category."""
     return reports.monthly_category_impulse_rates(labelled(spark, data_dir))
 
 

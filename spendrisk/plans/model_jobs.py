@@ -67,16 +67,19 @@ def _matrix_from_feed(spark: SparkSession, data_dir: str, cfg: Config) -> DataFr
 
 
 def model_feature_matrix(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """The 24 model features as doubles (missing as 0) and the rule label of every row."""
     return _matrix_from_feed(spark, data_dir, cfg)
 
 
 def stratified_split(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Deterministic 80/20 split per label class, by MD5 order of '42:<txn_id>'."""
     clean = cleaned(spark, data_dir).clean
     lab = materialize(spark, with_label(card_features(clean, cfg), cfg).select("txn_id", "impulse_label"), "labels")
     return split_flags(lab, cfg).select("txn_id", "impulse_label", "is_test")
 
 
 def class_weights(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Balanced class weights from the training rows of the split."""
     train = stratified_split(spark, data_dir, cfg).filter(F.col("is_test") == 0)
     return _class_weights(train)
 
@@ -210,14 +213,17 @@ def card_impulse_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_impulse_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out rows with the forest's impulse probability and prediction."""
     return run_scoring(spark, data_dir).test_predictions
 
 
 def held_out_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the forest on the held-out rows."""
     return evaluation.classification_report(run_scoring(spark, data_dir).test_predictions)
 
 
 def held_out_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact area under the ROC curve of the forest's probability on the held-out rows."""
     preds = run_scoring(spark, data_dir).test_predictions
     auc = evaluation.roc_auc_exact(preds, score="probability")
     return auc.select((F.col("n_pos") + F.col("n_neg")).alias("n_test"), "auc")
@@ -231,6 +237,7 @@ def held_out_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importances(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """The fifteen most important features of the fitted forest, normalised to sum to 1."""
     return _feature_importances(spark, run_scoring(spark, data_dir, cfg).bundle.model, cfg)
 
 

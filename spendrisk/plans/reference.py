@@ -25,8 +25,10 @@ def expand_steps(text: str) -> str:
 
 @lru_cache(maxsize=None)
 def reference_sql(name: str) -> str:
+    """The complete DuckDB SQL of a query, shared steps inlined."""
     return expand_steps((SQL_DIR / f"{name}.sql").read_text())
 
 
 def reference_names() -> list[str]:
+    """Names of the queries that have reference SQL."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))

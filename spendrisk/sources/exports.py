@@ -58,10 +58,12 @@ def _check(df: DataFrame, schema: T.StructType, what: str) -> DataFrame:
 
 
 def read_score_table(spark: SparkSession, path: str) -> DataFrame:
+    """Score export from Parquet, checked against its declared schema."""
     return _check(spark.read.parquet(path), SCORE_SCHEMA, "transaction score export")
 
 
 def read_profile_table(spark: SparkSession, path: str) -> DataFrame:
+    """Profile export from Parquet, checked against its declared schema."""
     return _check(spark.read.parquet(path), PROFILE_SCHEMA, "card profile export")
 
 
@@ -74,6 +76,7 @@ def read_score_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_profile_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Profile export written as CSV by write_profiles."""
     return spark.read.schema(PROFILE_SCHEMA).option("header", True).csv(path)
 
 
@@ -104,6 +107,7 @@ def write_scores(scored: DataFrame, path: str, fmt: str = "parquet", mode: str =
 
 
 def write_profiles(profile_df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
+    """Write the profile export columns, card number as cc_num."""
     out = profile_df.withColumnRenamed("card_id", "cc_num").select(*[f.name for f in PROFILE_SCHEMA.fields])
     writer = out.write.mode(mode)
     if fmt == "csv":
