@@ -144,6 +144,26 @@ def approx_export_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.roc_auc_binned(_scores(spark, data_dir))
 
 
+def card_risk_drift(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Per card and month of the score export: rows, exact mean score, highest
+    score and the tier of the month's mean, to follow cards between tiers."""
+    scores = _scores(spark, data_dir)
+    tenths = profiles.to_tenths(F.col("impulse_risk_score"))
+    agg = scores.groupBy("cc_num", reports.month_of(F.col("trans_date_trans_time")).alias("month")).agg(
+        F.count(F.lit(1)).alias("n_txns"),
+        F.sum(tenths).alias("_tenths"),
+        F.max("impulse_risk_score").alias("max_risk_score"),
+    )
+    return agg.select(
+        "cc_num",
+        "month",
+        "n_txns",
+        (F.col("_tenths") / F.col("n_txns") / F.lit(10.0)).alias("mean_risk_score"),
+        "max_risk_score",
+        profiles.risk_tier_from_tenths(F.col("_tenths"), F.col("n_txns"), cfg).alias("risk_tier"),
+    )
+
+
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule-label share per ten-point band of the exported risk score.
 
