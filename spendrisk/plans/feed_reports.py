@@ -13,7 +13,7 @@ from spendrisk.operators.forest import category_codes as _category_codes
 from spendrisk.operators.history import calendar_columns, essential_flag, impulse_flag
 from spendrisk.operators.rule import CRITERIA, with_criteria
 from spendrisk.plans.common import cleaned, feed, features, labelled
-from spendrisk.sources.feed import QUARANTINE_REASONS, clean_feed, clean_transactions
+from spendrisk.sources.feed import QUARANTINE_REASONS, clean_feed, clean_transactions, with_reason
 
 
 def clean_card_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,14 +48,21 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw records, cleaned rows, quarantined records and exact distinct cards of the feed."""
-    raw = feed(spark, data_dir)
-    clean = clean_transactions(raw)
-    n_records = raw.agg(F.count(F.lit(1))).scalar()
-    return clean.agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("card_id").alias("n_cards")).select(
-        n_records.alias("n_records"),
+    """Raw records, cleaned rows, quarantined records and exact distinct cards of the feed.
+
+    One pass over the feed: usable records are counted and their cards
+    counted exactly (distinct aggregation) in the same aggregate.
+    """
+    reasoned = with_reason(feed(spark, data_dir))
+    usable = F.col("_reason").isNull()
+    return reasoned.agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_if(usable).alias("n_rows"),
+        F.count_distinct(F.when(usable, F.col("cc_num"))).alias("n_cards"),
+    ).select(
+        "n_records",
         "n_rows",
-        (n_records - F.col("n_rows")).alias("n_quarantined"),
+        (F.col("n_records") - F.col("n_rows")).alias("n_quarantined"),
         "n_cards",
     )
 

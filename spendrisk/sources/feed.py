@@ -101,7 +101,8 @@ class CleanFeed:
     quarantine: DataFrame
 
 
-def _with_reason(raw: DataFrame) -> DataFrame:
+def with_reason(raw: DataFrame) -> DataFrame:
+    """Add the parsed time ``_ts`` and ``_reason``, null for usable records."""
     ts = parse_wallclock(F.col("trans_date_trans_time"))
     reason = (
         F.when(F.col("cc_num").isNull(), F.lit("missing_card"))
@@ -129,7 +130,7 @@ def clean_feed(raw: DataFrame, keep: tuple[str, ...] = ()) -> CleanFeed:
 
     ``keep`` names extra feed columns to carry through, such as posted_at.
     """
-    reasoned = _with_reason(raw)
+    reasoned = with_reason(raw)
     clean = reasoned.filter(F.col("_reason").isNull()).select(*clean_columns(keep))
     quarantine = reasoned.filter(F.col("_reason").isNotNull()).select(
         F.col("row_index"),
