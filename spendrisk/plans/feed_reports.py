@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendrisk.config import Config, DEFAULT_CONFIG
@@ -28,20 +28,26 @@ def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records set aside per reason, and their share of all records; every
-    reason is listed, with 0 when none occurred."""
-    raw = feed(spark, data_dir)
-    quarantine = clean_feed(raw).quarantine
-    n_records = raw.agg(F.count(F.lit(1))).scalar()
+    reason is listed, with 0 when none occurred.
+
+    Records are counted per reason in one aggregate (usable ones under a null
+    reason); the total is the sum of those few grouped rows.
+    """
+    per_reason = with_reason(feed(spark, data_dir)).groupBy(F.col("_reason").alias("reason")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    total = F.sum("n").over(Window.partitionBy(F.lit(0)))
+    shares = per_reason.select("reason", "n", total.alias("_all"))
     reasons = spark.createDataFrame([(r, i) for i, r in enumerate(QUARANTINE_REASONS)], "reason string, _o int")
-    counts = quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("n_records"))
+    all_records = shares.agg(F.max("_all")).scalar()
     return (
-        reasons.join(counts, "reason", "left")
+        reasons.join(shares.filter(F.col("reason").isNotNull()), "reason", "left")
         .select(
             "reason",
-            F.coalesce(F.col("n_records"), F.lit(0)).cast("long").alias("n_records"),
+            F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n_records"),
             "_o",
         )
-        .withColumn("pct_of_records", F.try_divide(F.col("n_records") * 100.0, n_records))
+        .withColumn("pct_of_records", F.try_divide(F.col("n_records") * 100.0, all_records))
         .orderBy("_o")
         .drop("_o")
     )
