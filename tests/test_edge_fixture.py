@@ -170,3 +170,28 @@ def test_split_cards_give_the_same_features(spark, labelled, raw):
             assert a[name] == b[name], (a.txn_id, name)
         for name in ("rolling_mean_30", "rolling_std_30", "rolling_std_7", "impulse_cat_ratio_last10"):
             assert math.isclose(a[name], b[name], rel_tol=1e-9, abs_tol=1e-9), (a.txn_id, name)
+
+
+def test_quarantine_reasons(spark):
+    """Made-up unusable records: each gets one reason, and a missing card wins."""
+    bad = spark.createDataFrame(
+        [
+            (101, "2024-01-05 10:00:00", None, "home", "1", "F", 0.0),
+            (102, None, 5, "home", "1", "F", 0.0),
+            (103, "2023-02-30 10:00:00", 5, "home", "1", "F", 0.0),
+            (104, "05/01/2024 10:00", 5, "home", "1", "F", 0.0),
+            (105, None, None, "home", "1", "F", 0.0),
+            (106, "2024-01-05 10:00:00", 5, "home", "1", "F", 0.0),
+        ],
+        SCHEMA,
+    )
+    split = clean_feed(bad)
+    reasons = {r.row_index: r.reason for r in split.quarantine.collect()}
+    assert reasons == {
+        101: "missing_card",
+        102: "missing_time",
+        103: "unreadable_time",
+        104: "unreadable_time",
+        105: "missing_card",
+    }
+    assert [r.txn_id for r in split.clean.collect()] == [106]
