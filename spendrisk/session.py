@@ -1,36 +1,75 @@
-"""Session helpers: the shared checkpoint folder and small materialised tables."""
+"""The shared work folder of a session and the intermediate tables kept in it."""
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+# Intermediate tables written by this process and not yet removed.
+_made: list[str] = []
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set up from spark.checkpoint.dir.
+    """The folder named by ``spark.checkpoint.dir``, which all executors share.
 
-    The cluster names a shared folder in ``spark.checkpoint.dir``. Where it is
-    unset, as in local runs, a private temporary folder is made and set.
+    Where it is unset, a local session gets a private temporary folder. On a
+    cluster such a folder would leave every executor writing to its own disk,
+    so there a missing setting is an error.
     """
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if base:
+        return base.rstrip("/")
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    base = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="spendrisk-")
-    sc.setCheckpointDir(base)
-    return sc.getCheckpointDir() or base
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="spendrisk-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def stash(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once under the checkpoint folder and read it back.
+    """Write ``df`` once to the shared folder and read it back.
 
-    Used for small intermediate tables that a plan reads several times: one
-    job computes them, later reads are plain scans, and the copy survives the
-    loss of executors because it lives in the shared folder.
+    For intermediate tables that a plan reads several times: one job computes
+    them, later reads are plain scans, and the copy survives the loss of
+    executors. The table is removed when the surrounding ``temporary_tables``
+    block ends, or else when the process ends.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/spendrisk-{name}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    path = f"{checkpoint_dir(spark)}/spendrisk-{name}-{uuid.uuid4().hex[:12]}"
+    _made.append(path)
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the tables that ``stash`` makes inside the block when it ends.
+
+    For jobs that have written their results by then; a frame that still reads
+    a stashed table must not leave the block.
+    """
+    before = len(_made)
+    try:
+        yield
+    finally:
+        _remove(before)
+
+
+def _remove(start: int = 0) -> None:
+    sc = SparkContext._active_spark_context
+    while len(_made) > start:
+        path = _made.pop()
+        if sc is not None and sc._jsc is not None:
+            target = sc._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(sc._jsc.hadoopConfiguration()).delete(target, True)
+
+
+atexit.register(_remove)
