@@ -50,7 +50,7 @@ class LanguageModel:
 
     languages: list[str]
     log_p: np.ndarray
-    rounds: int = 8
+    rounds: int = 5
 
     def word_likelihoods(self, batch: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Log likelihood of each word under each language, and the text it stands in."""
@@ -69,27 +69,26 @@ class LanguageModel:
             return best
         first = np.flatnonzero(np.diff(text, prepend=-1))
         present, size = text[first], np.diff(first, append=len(text))
-        owner = np.repeat(np.arange(len(first)), size)
-        top = words.max(axis=1, keepdims=True)
-        odds = np.exp(words - top)
-        kept = np.ones((len(first), len(self.languages)), dtype=bool)
-        best_value = np.full(len(first), -np.inf)
+        # Languages lie along the first axis from here on: sums over them are then sums of rows.
+        odds = np.exp(words - words.max(axis=1, keepdims=True)).T.copy()
+        kept = np.ones((len(self.languages), len(first)), dtype=bool)
+        share, best_value = kept / np.float32(len(kept)), np.full(len(first), -np.inf)
         while True:
-            share = kept / kept.sum(axis=1, keepdims=True)
             for _ in range(self.rounds):
-                joint = odds * share[owner] + 1e-300
-                joint /= joint.sum(axis=1, keepdims=True)
-                share = np.add.reduceat(joint, first, axis=0) / size[:, None] * kept
-                share /= share.sum(axis=1, keepdims=True)
-            fit = np.add.reduceat(np.log((odds * share[owner]).sum(axis=1) + 1e-300), first)
-            value = fit - 0.5 * np.log(size + 1) * kept.sum(axis=1)
+                joint = odds * np.repeat(share, size, axis=1)
+                joint /= joint.sum(axis=0) + np.float32(1e-30)
+                share = np.add.reduceat(joint, first, axis=1) / size.astype(np.float32)
+            fit = np.add.reduceat(np.log((odds * np.repeat(share, size, axis=1)).sum(axis=0) + np.float32(1e-30)), first)
+            value = fit - 0.5 * np.log(size + 1) * kept.sum(axis=0)
             better = value > best_value
-            best[present[better]], best_value[better] = share[better], value[better]
-            if (kept.sum(axis=1) == 1).all():
+            best[present[better]], best_value[better] = share[:, better].T, value[better]
+            several = np.flatnonzero(kept.sum(axis=0) > 1)
+            if not len(several):
                 return best
-            smallest = np.where(kept, share, np.inf).argmin(axis=1)
-            several = kept.sum(axis=1) > 1
-            kept[np.flatnonzero(several), smallest[several]] = False
+            kept[np.where(kept, share, np.inf).argmin(axis=0)[several], several] = False
+            # The languages left begin with their shares so far, none of them at zero.
+            share = np.where(kept, share + np.float32(0.01), np.float32(0))
+            share /= share.sum(axis=0)
 
 
 def train(labelled: DataFrame, texts_per_language: int = 2_000) -> LanguageModel | None:

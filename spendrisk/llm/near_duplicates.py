@@ -9,8 +9,8 @@ what leaves a task is a count of links and a root per class, never the pairs.
 
 from __future__ import annotations
 
+import functools
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +24,8 @@ from spendrisk.llm.batches import groups, mix, roots, slices, texts
 from spendrisk.llm.components import connected_components
 from spendrisk.session import stash
 
-WORD = re.compile(r"\w+")
+BASE = 0x9E3779B97F4A7C15
+SLICE_BYTES = 1_000_000
 CELLS = 131_072  # hash values held at once
 COLUMNS = 8_000_000  # cells of an n-gram matrix held at once
 
@@ -41,14 +42,31 @@ def banding(similarity: float, recall: float, most_hashes: int = 160) -> tuple[i
     return best
 
 
-class WordHashes(dict):
-    """Hash of each word seen."""
+@functools.cache
+def word_characters() -> np.ndarray:
+    """The lower-case code of letters, digits and the underscore, and 0 for any other code point."""
+    table = np.zeros(0x110000, dtype=np.uint32)
+    for code in range(0x110000):
+        if (c := chr(code)).isalnum() or c == "_":
+            table[code] = ord(c.lower()[0])
+    return table
 
-    def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
+
+@functools.cache
+def _powers(base: int, count: int) -> np.ndarray:
+    return np.multiply.accumulate(np.append(np.uint64(1), np.full(count, base, dtype=np.uint64)))
+
+
+def word_hashes(batch: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word of all texts in order, and the text each stands in."""
+    codes = word_characters()[np.frombuffer(("\n".join(["", *batch, ""])).encode("utf-32-le", "surrogatepass"), dtype="<u4")]
+    inside = codes != 0
+    starts, ends = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1, np.flatnonzero(inside[:-1] & ~inside[1:]) + 1
+    # A running polynomial hash; scaled back by its start, a word's part is the same anywhere.
+    size = 1 << len(codes).bit_length()
+    running = np.cumsum(codes * _powers(BASE, size)[: len(codes)])
+    hashes = (running[ends - 1] - running[starts - 1]) * _powers(pow(BASE, -1, 2**64), size)[starts]
+    return mix(hashes), np.searchsorted(np.cumsum([len(t) + 1 for t in batch]), starts - 1, side="right")
 
 
 @dataclass(frozen=True)
@@ -63,17 +81,23 @@ class Shingles:
     similarity: float = 0.8
     recall: float = 0.999
 
-    def grams(self, text: str, hashes: WordHashes) -> np.ndarray:
-        """The sorted distinct n-gram hashes of a text."""
-        found = WORD.findall(text.lower())
-        word = np.fromiter(map(hashes.__getitem__, found), dtype=np.uint64, count=len(found))
-        width = min(self.words, len(word))
-        if not width:
-            return word
-        gram = np.zeros(len(word) - width + 1, dtype=np.uint64)
-        for k in range(width):
-            gram = gram * np.uint64(0x9E3779B97F4A7C15) + word[k : len(word) - width + 1 + k]
-        return np.unique(mix(gram))
+    def gram_sets(self, batch: list[str]) -> list[np.ndarray]:
+        """The sorted distinct n-gram hashes of each text."""
+        word, text = word_hashes(batch)
+        bounds = np.searchsorted(text, np.arange(len(batch) + 1))
+        gram = np.zeros(max(0, len(word) - self.words + 1), dtype=np.uint64)
+        for k in range(self.words):
+            gram = gram * np.uint64(BASE) + word[k : len(gram) + k]
+        gram, out = mix(gram), []
+        for start, end in zip(bounds, bounds[1:]):
+            if end - start >= self.words:
+                out.append(np.unique(gram[start : end - self.words + 1]))
+            else:
+                whole = np.full(min(1, end - start), end - start, dtype=np.uint64)
+                for k in range(start, end):
+                    whole = mix(whole * np.uint64(BASE) + word[k : k + 1])
+                out.append(whole)
+        return out
 
     def factors(self) -> np.ndarray:
         bands, rows = banding(self.similarity, self.recall)
@@ -96,10 +120,10 @@ def signatures(docs: DataFrame, shingles: Shingles) -> DataFrame:
     """doc_id, grams (how many), gram_set (equal for equal sets) and bands of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, factors = WordHashes(), shingles.factors()
+        factors = shingles.factors()
         for batch in batches:
-            for part in slices(batch, "text"):
-                sets = [shingles.grams(t, hashes) for t in texts(part, "text")]
+            for part in slices(batch, "text", SLICE_BYTES):
+                sets = shingles.gram_sets(texts(part, "text"))
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id"),
@@ -117,10 +141,9 @@ def _gram_sets(docs: DataFrame, shingles: Shingles) -> DataFrame:
     """doc_id and its n-gram hashes as binary."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
-            for part in slices(batch, "text"):
-                sets = [shingles.grams(t, hashes).tobytes() for t in texts(part, "text")]
+            for part in slices(batch, "text", SLICE_BYTES):
+                sets = [s.tobytes() for s in shingles.gram_sets(texts(part, "text"))]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "set"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, set binary")
