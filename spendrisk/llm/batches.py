@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +55,7 @@ class WordIds:
     each has. Beyond ``most`` words the table starts afresh, which bounds memory.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 800_000):
         self.encode, self.most = encode, most
         self.forget()
 
@@ -64,24 +65,24 @@ class WordIds:
         self.starts = np.empty(0, dtype=np.int64)
         self.lengths = np.empty(0, dtype=np.int64)
 
-    def ids_of(self, split: list[list[str]]) -> list[np.ndarray]:
-        """Ids of each list of words."""
+    def of_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in one array, and how many each has."""
         if len(self.slot) > self.most:
             self.forget()
-        new: dict[str, int] = {}
-        for words in split:
-            new.update(dict.fromkeys(set(words).difference(self.slot), 0))
-        if new:
-            ids, lengths = self.encode(list(new))
+        if new := list(set(words).difference(self.slot)):
+            ids, lengths = self.encode(new)
             self.slot.update(zip(new, range(len(self.slot), len(self.slot) + len(new))))
             self.starts = np.append(self.starts, np.cumsum(lengths) - lengths + len(self.ids))
             self.lengths = np.append(self.lengths, lengths)
             self.ids = np.append(self.ids, ids)
-        out = []
-        for words in split:
-            slots = np.fromiter(map(self.slot.__getitem__, words), dtype=np.int64, count=len(words))
-            out.append(self.ids[spread(self.starts[slots], self.lengths[slots])])
-        return out
+        slots = np.fromiter(map(self.slot.__getitem__, words), dtype=np.int64, count=len(words))
+        return self.ids[spread(self.starts[slots], self.lengths[slots])], self.lengths[slots]
+
+    def of_texts(self, split: list[list[str]]) -> list[np.ndarray]:
+        """Ids of each list of words."""
+        ids, lengths = self.of_words(list(chain.from_iterable(split)))
+        ends = np.append(0, np.cumsum(lengths))[np.cumsum([0, *map(len, split)])]
+        return [ids[start:end] for start, end in zip(ends, ends[1:])]
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -114,7 +114,7 @@ class ByteBpe:
 
     def encode(self, batch: list[str]) -> list[np.ndarray]:
         """Ids of each text."""
-        return self.known.ids_of([self.split(t) for t in batch])
+        return self.known.of_texts([self.split(t) for t in batch])
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids; bytes that aren't UTF-8 become the replacement character."""

@@ -84,7 +84,8 @@ def hash_of_few(hashes: np.ndarray) -> int:
 def fingerprints(docs: DataFrame, columns: Sequence[str], omh: OrderMinHash | None = None) -> DataFrame:
     """Replace each named text column by its fingerprint, a text of hex digits.
 
-    Other columns are kept. Null counts as the empty text.
+    Other columns are kept. Null counts as the empty text. A text that occurs again
+    nearby, in any of the columns, is fingerprinted once.
     """
     omh = omh or OrderMinHash()
     schema = docs.schema
@@ -92,7 +93,9 @@ def fingerprints(docs: DataFrame, columns: Sequence[str], omh: OrderMinHash | No
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, columns[0]):
-                made = {c: pa.array([omh.sketch(t).tobytes().hex() for t in texts(part, c)], pa.string()) for c in columns}
+                found = {c: texts(part, c) for c in columns}
+                prints = {t: omh.sketch(t).tobytes().hex() for t in set().union(*found.values())}
+                made = {c: pa.array([prints[t] for t in found[c]], pa.string()) for c in columns}
                 yield pa.RecordBatch.from_arrays([made.get(c, part.column(c)) for c in part.schema.names], part.schema.names)
 
     return docs.mapInArrow(run, schema)

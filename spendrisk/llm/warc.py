@@ -70,11 +70,11 @@ def write_pages(pages: DataFrame, path: str, date: str, least_bytes: int = 100,
     )
     revisits = digests.join(repeated, "digest").where("page_id > original").select("page_id", "digest", "original").distinct()
 
-    # One exchange on page_id serves the removal of repeats and the join.
+    # One exchange serves the removal of repeats and the join.
     parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     captures = (
         pages.withColumns({"digest": F.sha2("html", 256), "name": F.coalesce(F.col("page_id").cast("string"), F.concat(F.lit("url "), "url"), F.lit(""))})
-        .repartition(parts, "page_id")
+        .repartition(parts, "page_id", "digest")
         .dropDuplicates(["page_id", "name", "digest"])
         .join(revisits, ["page_id", "digest"], "left")
     )
