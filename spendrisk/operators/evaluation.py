@@ -20,6 +20,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spendrisk.session import stash
+
 
 def classification_report(df: DataFrame, label: str = "impulse_label", prediction: str = "prediction") -> DataFrame:
     """Precision, recall, F1 and support for both classes, accuracy and averages.
@@ -89,7 +91,7 @@ def ordered_totals(df: DataFrame, order: str, values: list[str], buckets: int =
     key = (-F.col(order)) if descending else F.col(order)
     keyed = df.withColumn("_key", key.cast("double"))
     cuts = keyed.approxQuantile("_key", [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets))
-    splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
+    splits = [float("-inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="_key", outputCol="_bucket", handleInvalid="keep").transform(keyed)
     totals = bucketed.groupBy("_bucket").agg(*[F.sum(v).alias(f"_{v}_b") for v in values])
     offsets = totals.select(
@@ -111,7 +113,7 @@ def ordered_totals(df: DataFrame, order: str, values: list[str], buckets: int =
 
 def roc_auc_exact(df: DataFrame, score: str = "impulse_risk_score", label: str = "impulse_label") -> DataFrame:
     """n_pos, n_neg and the exact area under the ROC curve (ties count half)."""
-    classes = score_classes(df, score, label)
+    classes = stash(score_classes(df, score, label), "score-classes")
     cum = ordered_totals(classes, "score", ["neg"])
     area = cum.agg(
         F.sum(F.col("pos").cast("double") * (F.col("neg_upto") - F.col("neg") + F.col("neg") / 2.0)).alias("_u"),
@@ -129,7 +131,7 @@ def roc_auc_exact(df: DataFrame, score: str = "impulse_risk_score", label: str =
 
 def roc_curve(spark: SparkSession, df: DataFrame, score: str = "impulse_risk_score", label: str = "impulse_label") -> DataFrame:
     """Point 0 at (0, 0), then one point per distinct score in descending order."""
-    classes = score_classes(df, score, label)
+    classes = stash(score_classes(df, score, label), "score-classes")
     totals = classes.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     n_pos = totals.select("P").scalar()
     n_neg = totals.select("N").scalar()

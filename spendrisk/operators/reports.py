@@ -30,7 +30,7 @@ def month_of(ts):
 def label_prevalence(labelled: DataFrame) -> DataFrame:
     """Flagged rows and their share of all rows."""
     return labelled.agg(
-        F.sum("impulse_label").cast("long").alias("impulse_txns"),
+        F.coalesce(F.sum("impulse_label"), F.lit(0)).cast("long").alias("impulse_txns"),
         (F.avg(F.col("impulse_label").cast("double")) * 100).alias("impulse_pct"),
     )
 

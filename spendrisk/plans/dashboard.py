@@ -21,7 +21,7 @@ from spendrisk.sources.exports import read_profile_table, read_score_table
 def _json_rows(report: DataFrame, order: list, columns: list[str]) -> DataFrame:
     """One row holding the report's rows as a JSON array of objects, in order."""
     keyed = F.struct(*[o.alias(f"_k{i}") for i, o in enumerate(order)], F.struct(*columns).alias("row"))
-    return report.agg(F.to_json(F.transform(F.array_sort(F.collect_list(keyed)), lambda x: x["row"])).alias("j"))
+    return report.agg(F.to_json(F.transform(F.array_sort(F.collect_list(keyed)), lambda x: x["row"]), {"ignoreNullFields": "false"}).alias("j"))
 
 
 def dashboard_data(spark: SparkSession, scores: DataFrame, profiles: DataFrame, short: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from spendrisk.config import Config, DEFAULT_CONFIG
 from spendrisk.functions import epoch_seconds
 from spendrisk.operators import profiles, reports
-from spendrisk.operators.evaluation import cut_flags
 from spendrisk.operators.forest import category_codes as _category_codes
 from spendrisk.operators.history import calendar_columns, essential_flag, impulse_flag
 from spendrisk.operators.rule import CRITERIA, with_criteria
@@ -220,16 +219,16 @@ def card_sample_category_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_n_records(raw: DataFrame, n: int) -> DataFrame:
     """The n records with the smallest row_index, found without a global sort."""
-    flagged = cut_flags(
-        raw,
-        None,
-        F.col("row_index"),
-        "row_index",
-        F.shiftright(F.col("row_index"), 20),
-        F.least(F.lit(n), F.col("_m")),
-        "_keep",
-    )
-    return flagged.filter(F.col("_keep") == 1).drop("_keep")
+    part = F.shiftright("row_index", 20)
+    counts = raw.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("size"))
+    before = F.coalesce(F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    last = counts.withColumn("before", before).filter((F.col("before") < n) & (F.col("before") + F.col("size") >= n)).first()
+    if last is None:
+        return raw if n > 0 else raw.limit(0)
+    # At most 2^20 ids are ranked; the cut is then a plain filter, which skips files.
+    inside = raw.filter(F.col("row_index").between(last.part << 20, ((last.part + 1) << 20) - 1))
+    cut = inside.select("row_index").orderBy("row_index").limit(n - last.before).agg(F.max("row_index")).first()[0]
+    return raw.filter(F.col("row_index") <= cut)
 
 
 def first_n_transactions(spark: SparkSession, data_dir: str, n: int = 300_000) -> DataFrame:
@@ -245,14 +244,15 @@ def repeated_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     # All copies agree exactly when the smallest and largest of their rows
     # (as structs of the compared columns, nulls included) are equal.
     signature = F.struct(*[F.col(c) for c in compared])
-    grouped = raw.groupBy("trans_num").agg(
+    repeated = raw.groupBy("trans_num").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("trans_num")
+    grouped = raw.join(repeated, "trans_num", "left_semi").groupBy("trans_num").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.min("row_index").alias("first_row_index"),
         F.max("row_index").alias("last_row_index"),
         F.min(signature).alias("_lo"),
         F.max(signature).alias("_hi"),
     )
-    return grouped.filter(F.col("n_records") >= 2).select(
+    return grouped.select(
         "trans_num",
         "n_records",
         "first_row_index",

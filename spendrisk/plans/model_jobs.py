@@ -31,6 +31,7 @@ from spendrisk.operators.profiles import card_impulse_profiles as _card_impulse_
 from spendrisk.operators.rule import with_label
 from spendrisk.plans.common import cleaned, feed, materialize, work_dir
 from spendrisk.plans.export_reports import top_risk_cards_of
+from spendrisk.session import stash
 from spendrisk.sources.exports import read_profile_table, write_profiles, write_scores
 from spendrisk.sources.feed import clean_feed, clean_transactions
 
@@ -63,7 +64,9 @@ def split_flags(labelled: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
 
 def _matrix_from_feed(spark: SparkSession, data_dir: str, cfg: Config) -> DataFrame:
     clean = cleaned(spark, data_dir).clean
-    return feature_matrix(with_label(card_features(clean, cfg), cfg), category_codes(clean), cfg)
+    # Written first, the codes have a known size, so the feature rows aren't shuffled by category.
+    codes = stash(category_codes(clean), "category-codes")
+    return feature_matrix(with_label(card_features(clean, cfg), cfg), codes, cfg)
 
 
 def model_feature_matrix(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -256,18 +259,19 @@ def rescore(
 
     Features need each card's whole history, so the histories of the cards
     that received new records are recomputed (all postings), and only the
-    new rows are scored. With ``scores_path`` the new scores are appended to
-    the score export; older rows are not rewritten.
+    new rows are scored, once. With ``scores_path`` they join the score export
+    there in a folder of their own, named after the cutoff, which a rerun
+    replaces; older rows are not rewritten.
     """
     clean = clean_transactions(raw, keep=("posted_at",))
     touched = clean.filter(F.col("posted_at") > cutoff).select("card_id").distinct()
     history = clean.join(touched, "card_id", "left_semi")
     rows = model_table(history, bundle.codes, cfg, keep=("posted_at",)).filter(F.col("posted_at") > cutoff)
-    scored = predict(bundle.model, rows, cfg)
-    out = scored.select("txn_id", "card_id", "impulse_risk_score", "impulse_label")
+    scored = stash(predict(bundle.model, rows, cfg).select(*SCORED_COLUMNS), "rescored")
     if scores_path is not None:
-        write_scores(scored.select(*SCORED_COLUMNS), scores_path, mode="append")
-    return out
+        name = spark.range(1).select(F.date_format(cutoff, "yyyy-MM-dd-HH-mm-ss")).first()[0]
+        write_scores(scored, f"{scores_path}/batch={name}")
+    return scored.select("txn_id", "card_id", "impulse_risk_score", "impulse_label")
 
 
 def default_cutoff(raw: DataFrame):
@@ -280,7 +284,12 @@ def rescore_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_scoring(spark, data_dir)
     raw = feed(spark, data_dir)
     bundle = ForestBundle.load(spark, run.model_path)
-    return rescore(spark, raw, default_cutoff(raw), bundle, scores_path=run.scores_path)
+    cutoff = default_cutoff(raw)
+    # An export that ends at the cutoff, for the new scores to join.
+    export = work_dir(spark, "rescored-export")
+    older = raw.filter(F.col("posted_at") <= cutoff).select(F.col("row_index").alias("txn_id"))
+    write_scores(run.scored.join(older, "txn_id", "left_semi"), f"{export}/batch=before")
+    return rescore(spark, raw, cutoff, bundle, scores_path=export)
 
 
 def merge_profiles(existing: DataFrame, batch: DataFrame) -> DataFrame:
