@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from spendrisk.config import MISSING_TEXT_TOKENS
 
 # Purchase time as the feed writes it when well formed.
-WALLCLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+WALLCLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # A plain decimal amount: optional minus, digits, optional point and digits.
-PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def parse_wallclock(text: Column) -> Column:
@@ -59,8 +59,11 @@ def round_half_even(x: Column, digits: int) -> Column:
 
 
 def to_cents(amount: Column) -> Column:
-    """Amount as a whole number of cents, for exact sums and comparisons."""
-    return F.round(amount * F.lit(100.0)).cast("long")
+    """Amount as a whole number of cents, for exact sums and comparisons.
+
+    Null for amounts of more than 26 digits, which sums then leave out.
+    """
+    return F.round(amount * F.lit(100.0)).try_cast("decimal(28,0)")
 
 
 def mask_card(card: Column, keep: int) -> Column:

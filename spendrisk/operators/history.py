@@ -189,7 +189,7 @@ def history_windows(keyed: DataFrame, stats: DataFrame, cfg: Config = DEFAULT_CO
     # Row frames over real rows only: count rows sit in their own partition.
     ghost = (F.col("_kind") == KIND_COUNT).alias("_ghost")
     stacked = stacked.withColumn("_ghost", ghost)
-    rows = Window.partitionBy("card_id", "chunk", "_ghost").orderBy("ts", "txn_id")
+    rows = Window.partitionBy("card_id", "chunk", "_ghost").orderBy("ts_unix", "txn_id")
     whole = Window.partitionBy("card_id", "chunk", "_ghost")
 
     def frame(n: int):
@@ -279,16 +279,13 @@ def card_features(clean: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     hist = history_windows(keyed, stats, cfg)
     long_ = cfg.long_window_rows
     is_eom = F.dayofmonth("ts") >= cfg.end_of_month_day
-    # Exact test of amt > (num/den) * mean of early amounts, in whole cents.
-    amt_c = to_cents(F.col("amt")).cast("decimal(38,0)")
-    spike = (
-        is_eom
-        & (F.col("_base_n") > 0)
-        & (
-            amt_c * F.col("_base_n").cast("decimal(38,0)") * F.lit(cfg.spike_den)
-            > F.col("_base_cents").cast("decimal(38,0)") * F.lit(cfg.spike_num)
-        )
-    )
+    # The mean of the early amounts is rounded in its last digits. Where that could
+    # decide, whole cents do.
+    level = F.col("eom_baseline") * F.lit(cfg.spike_num / cfg.spike_den)
+    close = (F.abs(F.col("amt") - level) < 1e-6) & (F.abs(level) < 1e9)
+    amt_c = F.round(F.col("amt") * 100).try_cast("decimal(18,0)")
+    exact = amt_c * F.col("_base_n") * F.lit(cfg.spike_den) > F.col("_base_cents").try_cast("decimal(28,0)") * F.lit(cfg.spike_num)
+    spike = is_eom & (F.col("_base_n") > 0) & F.when(close, exact).otherwise(F.col("amt") > level)
     out = hist.withColumns(calendar_columns(F.col("ts"), cfg)).withColumns(
         {
             "is_essential_cat": essential_flag(F.col("category"), cfg),

@@ -27,15 +27,6 @@ def risk_tier_from_tenths(sum_tenths: Column, n: Column, cfg: Config = DEFAULT_C
     )
 
 
-def risk_tier(mean_score: Column, cfg: Config = DEFAULT_CONFIG) -> Column:
-    """Tier of an unrounded mean score: HIGH at 60 or more, MEDIUM at 35 or more."""
-    return (
-        F.when(mean_score >= cfg.high_tier, F.lit("HIGH"))
-        .when(mean_score >= cfg.medium_tier, F.lit("MEDIUM"))
-        .otherwise(F.lit("LOW"))
-    )
-
-
 def to_tenths(score: Column) -> Column:
     """A score as a whole number of tenths."""
     return F.round(score * F.lit(10.0)).cast("long")
