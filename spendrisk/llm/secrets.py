@@ -34,10 +34,10 @@ def random_strings(spark, count: int = 3_000) -> DataFrame:
 
 
 def ordinary_words(docs: DataFrame, documents: int = 2_000) -> DataFrame:
-    """Labelled words of six letters or more from about ``documents`` texts, picked by a hash of their ids."""
+    """Labelled words, numbers and words with a short number from about ``documents`` texts, picked by a hash of their ids."""
     every = max(1, docs.count() // documents)
     picked = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
-    return picked.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z_-]{6,}"), F.lit(0))).alias("token"), F.lit(False).alias("random"))
+    return picked.select(F.explode(F.regexp_extract_all("text", F.lit(r"\b(?:[A-Za-z_-]+[0-9]{0,4}|[0-9-]+)\b"), F.lit(0))).alias("token"), F.lit(False).alias("random"))
 
 
 def fit_model(labelled: DataFrame) -> list[float]:
@@ -61,11 +61,10 @@ def fit_model(labelled: DataFrame) -> list[float]:
         return [0.0] * CODES**2
 
     def chance(kind: bool) -> list[float]:
-        out = []
-        for a in range(CODES):
-            counts = [seen[kind].get(chr(FIRST + a) + chr(FIRST + b), 0) + 0.5 for b in range(CODES)]
-            out += [c / sum(counts) for c in counts]
-        return out
+        # A rare first character says little of the second, whose overall frequency then counts.
+        counts = [[seen[kind].get(chr(FIRST + a) + chr(FIRST + b), 0) for b in range(CODES)] for a in range(CODES)]
+        overall = [sum(column) + 0.1 for column in zip(*counts)]
+        return [(n + 5 * o / sum(overall)) / (sum(row) + 5) for row in counts for n, o in zip(row, overall)]
 
     return [math.log(r / o) for r, o in zip(chance(True), chance(False))]
 
