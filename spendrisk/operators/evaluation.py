@@ -8,10 +8,10 @@ records) are computed without a single-partition window over the rows:
   approximate quantiles, totals each bucket, turns the bucket totals into
   offsets with a window over at most ``buckets`` rows and finishes with a
   window inside each bucket;
-* a cut at the k-th row of an order (``cut_flags``) counts rows per hash or id
+* a cut at the k-th row of an order (``cut_keys``) counts rows per hash
   bucket, finds the one bucket holding the cut and ranks only that bucket's
-  rows, which yields a single boundary key per group; every other row is
-  decided by a narrow comparison with that key.
+  rows, which yields a single boundary key per group; the caller decides every
+  row by a narrow comparison with that key.
 """
 
 from __future__ import annotations
@@ -165,49 +165,28 @@ def roc_auc_binned(df: DataFrame, score: str = "impulse_risk_score", label: str
     return area.select(F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_u") / (F.col("P") * F.col("N"))).alias("auc_approx"))
 
 
-def cut_flags(
-    df: DataFrame,
-    group: str | None,
-    order_key: Column,
-    tie_key: str,
-    bucket_key: Column,
-    take: Column,
-    flag: str,
-) -> DataFrame:
-    """Flag the first ``take`` rows of each group in (order_key, tie_key) order.
-
-    ``bucket_key`` must be monotone in ``order_key`` with few distinct values
-    (a hash prefix or an id range). ``take`` is an expression over the group's
-    row count, available as column ``_m``.
+def cut_keys(df: DataFrame, group: str, order_key: Column, tie_key: str, bucket_key: Column, take: Column) -> DataFrame:
+    """Per group, the key ``_last`` of its ``take``-th row in (order_key, tie_key) order.
+
+    ``bucket_key`` must be monotone in ``order_key`` with few distinct values,
+    such as a hash prefix. ``take`` is an expression over the group's row count,
+    available as column ``_m``. A group of which no row is taken is left out.
     """
-    gcols = [group] if group else []
-    keyed = df.withColumn("_ok", order_key).withColumn("_bk", bucket_key)
-    counts = keyed.groupBy(*gcols, "_bk").agg(F.count(F.lit(1)).alias("_n"))
-    per_group = Window.partitionBy(*gcols) if gcols else Window.partitionBy(F.lit(0))
-    plan = (
-        counts.withColumn("_before", F.coalesce(F.sum("_n").over(per_group.orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .withColumn("_m", F.sum("_n").over(per_group))
-        .withColumn("_take", take.cast("long"))
-        .withColumn(
-            "_state",
-            F.when(F.col("_before") + F.col("_n") <= F.col("_take"), F.lit(1))
-            .when(F.col("_before") >= F.col("_take"), F.lit(0))
-            .otherwise(F.lit(2)),
-        )
-        .select(*gcols, "_bk", "_state", (F.col("_take") - F.col("_before")).alias("_need"))
+    keyed = df.select(group, order_key.alias("_ok"), bucket_key.alias("_bk"), tie_key)
+    in_group = Window.partitionBy(group)
+    before = F.sum("_n").over(in_group.orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1))
+    edge = (
+        keyed.groupBy(group, "_bk")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumns({"_before": F.coalesce(before, F.lit(0)), "_m": F.sum("_n").over(in_group)})
+        .withColumn("_need", take.cast("long") - F.col("_before"))
+        .filter(F.col("_need").between(1, F.col("_n")))
+        .select(group, "_bk", "_need")
     )
-    with_state = keyed.join(F.broadcast(plan), [*gcols, "_bk"])
-    edge = with_state.filter(F.col("_state") == 2)
-    rank = Window.partitionBy(*gcols, "_bk").orderBy("_ok", tie_key)
-    last = (
-        edge.withColumn("_r", F.row_number().over(rank))
+    rank = F.row_number().over(Window.partitionBy(group).orderBy("_ok", tie_key))
+    return (
+        keyed.join(F.broadcast(edge), [group, "_bk"])
+        .withColumn("_r", rank)
         .filter(F.col("_r") == F.col("_need"))
-        .select(*gcols, F.struct(F.col("_ok"), F.col(tie_key)).alias("_last"))
-    )
-    flagged = with_state.join(F.broadcast(last), gcols, "left") if gcols else with_state.withColumn(
-        "_last", last.select("_last").scalar()
-    )
-    decided = F.when(F.col("_state") == 1, 1).when(F.col("_state") == 0, 0).otherwise(
-        F.when(F.struct(F.col("_ok"), F.col(tie_key)) <= F.col("_last"), 1).otherwise(0)
+        .select(group, F.struct("_ok", tie_key).alias("_last"))
     )
-    return flagged.withColumn(flag, decided.cast("int")).drop("_ok", "_bk", "_state", "_need", "_last")

@@ -1,8 +1,8 @@
 """The model half of the batch job: feature matrix, split, forest, scores, profiles.
 
 ``score_feed`` is the whole batch run: it cleans the feed, derives features,
-labels by rule, writes the labelled feature table with its split flags once
-(cutting the lineage before the forest's many passes), fits the forest on the training part of the
+labels by rule, writes the labelled feature table once (cutting the lineage
+before the forest's many passes), fits the forest on the training part of the
 stratified split, scores every row, writes the two exports and the model, and
 reports the riskiest cards. The registered queries are views of that run.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spendrisk.config import Config, DEFAULT_CONFIG
 from spendrisk.operators import evaluation
-from spendrisk.operators.evaluation import cut_flags
+from spendrisk.operators.evaluation import cut_keys
 from spendrisk.operators.forest import (
     ForestBundle,
     category_codes,
@@ -49,17 +49,15 @@ def model_table(
 
 def split_flags(labelled: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """Add is_test: within each label class of size m, the first round(0.2 m)
-    rows by MD5 of '<seed>:<txn_id>' (then txn_id) are test rows."""
+    rows by MD5 of '<seed>:<txn_id>' (then txn_id) are test rows.
+
+    ``labelled`` is read twice, so it should be a written table. The cuts are one
+    key per class; the rows themselves are neither shuffled nor written again."""
     digest = F.md5(F.concat(F.lit(f"{cfg.split_seed}:"), F.col("txn_id").cast("string")))
-    return cut_flags(
-        labelled,
-        "impulse_label",
-        digest,
-        "txn_id",
-        F.substring(digest, 1, 4),
-        F.rint(F.lit(cfg.test_fraction) * F.col("_m")),
-        "is_test",
-    )
+    take = F.rint(F.lit(cfg.test_fraction) * F.col("_m"))
+    cuts = stash(cut_keys(labelled, "impulse_label", digest, "txn_id", F.substring(digest, 1, 4), take), "split-cuts")
+    is_test = F.coalesce(F.struct(digest.alias("_ok"), "txn_id") <= F.col("_last"), F.lit(False))
+    return labelled.join(F.broadcast(cuts), "impulse_label", "left").withColumn("is_test", is_test.cast("int")).drop("_last")
 
 
 def _matrix_from_feed(spark: SparkSession, data_dir: str, cfg: Config) -> DataFrame:
@@ -133,10 +131,7 @@ def score_feed(spark: SparkSession, raw: DataFrame, out_dir: str, cfg: Config =
     codes.write.mode("overwrite").parquet(f"{out_dir}/category_codes")
     codes = spark.read.parquet(f"{out_dir}/category_codes")
     model_table(clean, codes, cfg).write.mode("overwrite").parquet(f"{out_dir}/model_table")
-    split_flags(spark.read.parquet(f"{out_dir}/model_table"), cfg).write.mode("overwrite").parquet(
-        f"{out_dir}/model_rows"
-    )
-    rows = spark.read.parquet(f"{out_dir}/model_rows")
+    rows = split_flags(spark.read.parquet(f"{out_dir}/model_table"), cfg)
     model = fit_forest(rows.filter(F.col("is_test") == 0), cfg)
     bundle = ForestBundle(model, codes)
     bundle.save(f"{out_dir}/model")
