@@ -138,3 +138,19 @@ def risk_tiers_from_scores(scores: DataFrame, cfg: Config = DEFAULT_CONFIG) -> D
         "max_risk_score",
         risk_tier_from_tenths(F.col("_tenths"), F.col("n_txns"), cfg).alias("risk_tier"),
     )
+
+
+def tier_changes(profiles: DataFrame, scores: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Cards whose tier by a new run's scores differs from that by their stored mean score.
+
+    Both tiers follow from the means, so the stored tier text doesn't matter.
+    """
+    mean = F.col("mean_risk_score")
+    stored = (
+        F.when(mean >= cfg.high_tier, F.lit("HIGH")).when(mean >= cfg.medium_tier, F.lit("MEDIUM")).otherwise(F.lit("LOW"))
+    )
+    old = profiles.select("cc_num", stored.alias("old_tier"), mean.alias("old_mean_risk"))
+    new = risk_tiers_from_scores(scores, cfg).select(
+        "cc_num", F.col("risk_tier").alias("new_tier"), mean.alias("new_mean_risk")
+    )
+    return old.join(new, "cc_num").filter(F.col("old_tier") != F.col("new_tier"))

@@ -7,7 +7,7 @@ month, tier, bin) have few values, so the shuffles carry almost nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendrisk.config import Config, DEFAULT_CONFIG, RISK_TIERS
@@ -122,6 +122,41 @@ def monthly_category_impulse_rates(labelled: DataFrame) -> DataFrame:
 # Reports over the exports -------------------------------------------------
 
 
+def age_at(dob: Column, ts: Column) -> Column:
+    """Completed years from a birth date, written yyyy-MM-dd, to a purchase.
+
+    Null for a missing or invalid date and for one after the purchase. A person
+    born on 29 February completes a year on 1 March in common years.
+    """
+    born = F.when(dob.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), dob.try_cast("date"))
+    before_birthday = F.month(ts) * 100 + F.dayofmonth(ts) < F.month(born) * 100 + F.dayofmonth(born)
+    return F.when(born <= F.to_date(ts), F.year(ts) - F.year(born) - before_birthday.cast("int")).cast("int")
+
+
+def impulse_rates_by_age(labelled: DataFrame) -> DataFrame:
+    """Cards, rows, flagged share and spend per age of the cardholder at purchase.
+
+    ``labelled`` carries ``dob``. Rows are first summed per age and card, so that
+    counting the cards needs no second pass over the rows.
+    """
+    flagged = F.col("impulse_label") == 1
+    cents = to_cents(F.col("amt"))
+    per_card = labelled.groupBy(age_at(F.col("dob"), F.col("ts")).alias("age"), "card_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(flagged).alias("n_flagged"),
+        F.sum(cents).alias("cents"),
+        F.sum(F.when(flagged, cents)).alias("flagged_cents"),
+    )
+    return per_card.groupBy("age").agg(
+        F.count(F.lit(1)).alias("n_cards"),
+        F.sum("n").alias("txn_count"),
+        F.sum("n_flagged").alias("impulse_count"),
+        (F.sum("n_flagged") * 100.0 / F.sum("n")).alias("impulse_pct"),
+        (F.coalesce(F.sum("cents"), F.lit(0)) / 100.0).cast("double").alias("spend"),
+        (F.coalesce(F.sum("flagged_cents"), F.lit(0)) / 100.0).cast("double").alias("impulse_spend"),
+    )
+
+
 def tier_counts(spark: SparkSession, profiles: DataFrame) -> DataFrame:
     """Cards per tier of the profile export; absent tiers show 0."""
     tiers = spark.createDataFrame([(t, i) for i, t in enumerate(RISK_TIERS)], "risk_tier string, _order int")

@@ -15,7 +15,9 @@ from spendrisk.config import Config, DEFAULT_CONFIG
 from spendrisk.operators import reports
 from spendrisk.plans.common import table, work_dir
 from spendrisk.plans.export_reports import watchlist_of
-from spendrisk.sources.exports import read_profile_table, read_score_table
+from spendrisk.plans.model_jobs import score_feed
+from spendrisk.sources.exports import read_profiles, read_scores
+from spendrisk.sources.feed import read_feed_csv
 
 
 def _json_rows(report: DataFrame, order: list, columns: list[str]) -> DataFrame:
@@ -49,9 +51,20 @@ def dashboard_data(spark: SparkSession, scores: DataFrame, profiles: DataFrame,
     )
 
 
-def build_dashboard(spark: SparkSession, scores_path: str, profiles_path: str, short: DataFrame, out_path: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
-    """Compute the page data from saved exports and write it as one JSON line."""
-    data = dashboard_data(spark, read_score_table(spark, scores_path), read_profile_table(spark, profiles_path), short, cfg)
+def build_dashboard(
+    spark: SparkSession,
+    scores_path: str,
+    profiles_path: str,
+    short: DataFrame,
+    out_path: str,
+    cfg: Config = DEFAULT_CONFIG,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Compute the page data from saved exports and write it as one JSON line.
+
+    ``fmt`` is the format of the exports, ``parquet`` or ``csv``.
+    """
+    data = dashboard_data(spark, read_scores(spark, scores_path, fmt), read_profiles(spark, profiles_path, fmt), short, cfg)
     data.coalesce(1).write.mode("overwrite").json(out_path)
     return spark.read.schema(data.schema).json(out_path)
 
@@ -66,3 +79,11 @@ def build_dashboard_data(spark: SparkSession, data_dir: str) -> DataFrame:
         table(spark, data_dir, "short_nudges"),
         f"{work_dir(spark, 'dashboard')}/page_data",
     )
+
+
+def score_csv_to_dashboard(
+    spark: SparkSession, feed_path: str, short: DataFrame, out_dir: str, cfg: Config = DEFAULT_CONFIG
+) -> DataFrame:
+    """Score a CSV feed, save both exports as CSV and build the page data from those files."""
+    run = score_feed(spark, read_feed_csv(spark, feed_path), out_dir, cfg, fmt="csv")
+    return build_dashboard(spark, run.scores_path, run.profiles_path, short, f"{out_dir}/page_data", cfg, fmt="csv")

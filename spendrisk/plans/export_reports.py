@@ -107,6 +107,17 @@ def sample_nudge_card(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nudge_tier_changes(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Cards that a new scoring run moves to another tier, with the advice of that tier."""
+    changed = profiles.tier_changes(_profiles(spark, data_dir), _scores(spark, data_dir), cfg)
+    advice = nudges.attach_nudges(
+        changed.withColumn("risk_tier", F.col("new_tier")), table(spark, data_dir, "nudge_catalogue")
+    )
+    return advice.select(
+        "cc_num", "old_tier", "new_tier", "old_mean_risk", "new_mean_risk", F.col("nudge_no").cast("int"), "nudge"
+    )
+
+
 def card_nudges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every profile with its tier's ordered messages; unknown tiers take the LOW messages."""
     catalogue = table(spark, data_dir, "nudge_catalogue")

@@ -9,8 +9,8 @@ from spendrisk.config import Config, DEFAULT_CONFIG
 from spendrisk.functions import epoch_seconds
 from spendrisk.operators import profiles, reports
 from spendrisk.operators.forest import category_codes as _category_codes
-from spendrisk.operators.history import calendar_columns, essential_flag, impulse_flag
-from spendrisk.operators.rule import CRITERIA, with_criteria
+from spendrisk.operators.history import calendar_columns, card_features, essential_flag, impulse_flag
+from spendrisk.operators.rule import CRITERIA, with_criteria, with_label
 from spendrisk.plans.common import cleaned, feed, features, labelled
 from spendrisk.sources.feed import QUARANTINE_REASONS, clean_feed, clean_transactions, with_reason
 
@@ -197,6 +197,12 @@ def monthly_category_impulse_rates(spark: SparkSession, data_dir: str) -> DataFr
     return reports.monthly_category_impulse_rates(labelled(spark, data_dir))
 
 
+def impulse_rates_by_age(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Flagged share and spend by the cardholder's age at purchase."""
+    clean = clean_transactions(feed(spark, data_dir), keep=("dob",))
+    return reports.impulse_rates_by_age(with_label(card_features(clean, cfg), cfg))
+
+
 def approx_distinct_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct cards, 1% relative standard deviation."""
     clean = cleaned(spark, data_dir).clean

@@ -32,7 +32,7 @@ from spendrisk.operators.rule import with_label
 from spendrisk.plans.common import cleaned, feed, materialize, work_dir
 from spendrisk.plans.export_reports import top_risk_cards_of
 from spendrisk.session import stash
-from spendrisk.sources.exports import read_profile_table, write_profiles, write_scores
+from spendrisk.sources.exports import read_profile_table, read_profiles, write_profiles, write_scores
 from spendrisk.sources.feed import clean_feed, clean_transactions
 
 # Columns kept beside the features so that scores and profiles need no re-join.
@@ -118,9 +118,13 @@ SCORED_COLUMNS = ("txn_id", "card_id", "ts", "amt", "category", "impulse_risk_sc
 PROFILE_FLAGS = ("is_night", "is_weekend", "eom_spike", "rapid_repeat")
 
 
-def score_feed(spark: SparkSession, raw: DataFrame, out_dir: str, cfg: Config = DEFAULT_CONFIG) -> ScoringRun:
+def score_feed(
+    spark: SparkSession, raw: DataFrame, out_dir: str, cfg: Config = DEFAULT_CONFIG, fmt: str = "parquet"
+) -> ScoringRun:
     """Run the whole batch job on a raw feed and write its outputs under out_dir.
 
+    ``fmt`` is the format of the two exports, ``parquet`` or ``csv``.
+
     Every write overwrites its folder, so a rerun after a stop leaves complete
     exports without duplicate rows.
     """
@@ -141,10 +145,10 @@ def score_feed(spark: SparkSession, raw: DataFrame, out_dir: str, cfg: Config =
         "overwrite"
     ).parquet(f"{out_dir}/scored")
     scored = spark.read.parquet(f"{out_dir}/scored")
-    write_scores(scored, f"{out_dir}/txn_scores")
+    write_scores(scored, f"{out_dir}/txn_scores", fmt)
     profiles = _card_impulse_profiles(_profile_input(scored), cfg)
-    write_profiles(profiles, f"{out_dir}/card_risk_profiles")
-    profiles = read_profile_table(spark, f"{out_dir}/card_risk_profiles")
+    write_profiles(profiles, f"{out_dir}/card_risk_profiles", fmt)
+    profiles = read_profiles(spark, f"{out_dir}/card_risk_profiles", fmt)
     top = top_risk_cards_of(profiles, cfg.top_cards)
     top.write.mode("overwrite").parquet(f"{out_dir}/top_risk_cards")
     test_predictions = scored.filter(F.col("is_test") == 1).select(

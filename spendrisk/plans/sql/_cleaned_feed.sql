@@ -8,7 +8,8 @@ SELECT
          THEN 'nan' ELSE category END AS category,
     CASE WHEN gender IS NULL OR gender IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '<NA>')
          THEN 'nan' ELSE gender END AS gender,
-    posted_at
+    posted_at,
+    dob
 FROM card_txns
 WHERE cc_num IS NOT NULL
   AND regexp_full_match(trans_date_trans_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendrisk.sources.text import read_csv_text, write_csv
+
 SCORE_SCHEMA = T.StructType(
     [
         T.StructField("cc_num", T.LongType()),
@@ -67,26 +69,34 @@ def read_profile_table(spark: SparkSession, path: str) -> DataFrame:
     return _check(spark.read.parquet(path), PROFILE_SCHEMA, "card profile export")
 
 
-SCORE_CSV_SCHEMA = "cc_num bigint, trans_date_trans_time timestamp_ntz, amt double, category string, impulse_risk_score double, impulse_label int"
+def _from_csv(spark: SparkSession, path: str, schema: T.StructType, what: str) -> DataFrame:
+    """Columns are found by their names in the header, in any order."""
+    text = read_csv_text(spark, path)
+    missing = [f.name for f in schema.fields if f.name not in text.columns]
+    if missing:
+        raise ValueError(f"{what}: missing columns {missing}")
+    return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_score_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Score export written as CSV by ``write_scores``."""
-    return spark.read.schema(SCORE_CSV_SCHEMA).option("header", True).csv(path)
+    """Score export written as CSV by ``write_scores``; times carry no zone."""
+    fields = [T.StructField(f.name, T.TimestampNTZType()) if f.dataType == T.TimestampType() else f for f in SCORE_SCHEMA]
+    return _from_csv(spark, path, T.StructType(fields), "transaction score export")
 
 
 def read_profile_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Profile export written as CSV by write_profiles."""
-    return spark.read.schema(PROFILE_SCHEMA).option("header", True).csv(path)
+    """Profile export written as CSV by ``write_profiles``."""
+    return _from_csv(spark, path, PROFILE_SCHEMA, "card profile export")
 
 
-def _csv(writer):
-    """CSV with a header that keeps text exactly: no trimming of spaces."""
-    return (
-        writer.option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-    )
+def read_scores(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Score export in the format it was written in, ``parquet`` or ``csv``."""
+    return read_score_csv(spark, path) if fmt == "csv" else read_score_table(spark, path)
+
+
+def read_profiles(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Profile export in the format it was written in, ``parquet`` or ``csv``."""
+    return read_profile_csv(spark, path) if fmt == "csv" else read_profile_table(spark, path)
 
 
 def write_scores(scored: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
@@ -99,18 +109,17 @@ def write_scores(scored: DataFrame, path: str, fmt: str = "parquet", mode: str =
         "impulse_risk_score",
         F.col("impulse_label").cast("int"),
     )
-    writer = out.write.mode(mode)
-    if fmt == "csv":
-        _csv(writer).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
-    else:
-        writer.parquet(path)
+    _write(out, path, fmt, mode)
 
 
 def write_profiles(profile_df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
     """Write the profile export columns, card number as cc_num."""
     out = profile_df.withColumnRenamed("card_id", "cc_num").select(*[f.name for f in PROFILE_SCHEMA.fields])
-    writer = out.write.mode(mode)
+    _write(out, path, fmt, mode)
+
+
+def _write(out: DataFrame, path: str, fmt: str, mode: str) -> None:
     if fmt == "csv":
-        _csv(writer).csv(path)
+        write_csv(out, path, mode)
     else:
-        writer.parquet(path)
+        out.write.mode(mode).parquet(path)

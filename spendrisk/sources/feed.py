@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendrisk.functions import clean_text, parse_amount, parse_wallclock
+from spendrisk.sources.text import read_csv_text
 
 # Columns of the feed that the jobs read, with the types they must have.
 FEED_SCHEMA = {
@@ -72,14 +73,14 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return raw
 
 
-def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read the feed from CSV files with a header, every field as text.
 
     CSV binds columns by position even with a header, so everything is read
     as strings and then selected by name. The unnamed first column is the
-    record's position in the feed.
+    record's position in the feed. ``multi_line`` is explained at ``read_csv_text``.
     """
-    text = spark.read.option("header", True).option("escape", '"').csv(path)
+    text = read_csv_text(spark, path, multi_line)
     first = text.columns[0]
     out = text.withColumnRenamed(first, "row_index") if first in ("", "_c0") else text
     typed = out.select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from spendrisk.sources.exports import (
     write_scores,
 )
 from spendrisk.sources.feed import FeedSchemaError, check_feed_schema, clean_transactions, read_feed, read_feed_csv
+from spendrisk.sources.text import write_csv
 from tests.conftest import data_root
 from tests.frames import assert_same
 
@@ -50,6 +52,21 @@ def test_score_and_profile_exports_round_trip(spark, scratch_dir):
     assert_same(back, want)
 
 
+def test_csv_keeps_text_and_finds_columns_by_name(spark, scratch_dir):
+    # Categories made up to be hard to write as CSV.
+    texts = ["a,b", 'say "x"', "back\\slash", "two\nlines", "cr\r\nlf", " padded ", "nan"]
+    rows = [(i, 7, datetime(2024, 1, 1, 9, i), 1.1 + i, t, 50.0, 1) for i, t in enumerate(texts)]
+    scored = spark.createDataFrame(
+        rows, "txn_id long, card_id long, ts timestamp_ntz, amt double, category string, impulse_risk_score double, impulse_label int"
+    )
+    path = f"{scratch_dir}/texts-{uuid.uuid4().hex}"
+    write_scores(scored, f"{path}/a", fmt="csv")
+    back = read_score_csv(spark, f"{path}/a")
+    write_csv(back.select(*reversed(back.columns)), f"{path}/b")
+    again = read_score_csv(spark, f"{path}/b")
+    assert {(r.trans_date_trans_time, r.amt, r.category) for r in again.collect()} == {(r[2], r[3], r[4]) for r in rows}
+
+
 def test_feed_schema_is_checked(spark):
     bad = spark.createDataFrame([(1, "x")], "row_index bigint, amt string")
     with pytest.raises(FeedSchemaError):
