@@ -34,10 +34,17 @@ def random_strings(spark, count: int = 3_000) -> DataFrame:
 
 
 def ordinary_words(docs: DataFrame, documents: int = 2_000) -> DataFrame:
-    """Labelled words, numbers and words with a short number from about ``documents`` texts, picked by a hash of their ids."""
+    """Labelled words and numbers from about ``documents`` texts, picked by a hash of their ids.
+
+    Each word also comes as it would stand in a constant, a path and a name in camel
+    case, so that ordinary identifiers of many words don't pass for random strings.
+    """
     every = max(1, docs.count() // documents)
     picked = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
-    return picked.select(F.explode(F.regexp_extract_all("text", F.lit(r"\b(?:[A-Za-z_-]+[0-9]{0,4}|[0-9-]+)\b"), F.lit(0))).alias("token"), F.lit(False).alias("random"))
+    words = picked.select(F.explode(F.regexp_extract_all("text", F.lit(r"\b(?:[A-Za-z_-]+[0-9]{0,4}|[0-9-]+)\b"), F.lit(0))).alias("word"))
+    slash, line = F.lit("/"), F.lit("_")
+    spellings = F.array("word", F.concat(line, F.upper("word"), line), F.concat(slash, "word", slash), F.concat("word", F.initcap("word")))
+    return words.select(F.explode(spellings).alias("token"), F.lit(False).alias("random"))
 
 
 def fit_model(labelled: DataFrame) -> list[float]:

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from spendrisk.llm import bpe, languages, licenses, near_duplicates, order_minhash, packing, secrets, sharding
 from spendrisk.llm.batches import tokenizer_file
+from tests.conftest import data_root
 
 BASE = "the quick brown fox jumps over the lazy dog while seven grey geese watch from a low stone wall near the old mill and wait for rain".split()
 TEXTS = [
@@ -81,6 +82,15 @@ def test_order_minhash_notices_order(docs, nothing):
     assert order_minhash.fingerprints(nothing, ["text"]).count() == 0
 
 
+def test_models_tell_random_strings_from_identifiers(spark):
+    # Strings and names are made up for this test.
+    model = secrets.fit_model(secrets.random_strings(spark).union(secrets.ordinary_words(spark.read.parquet(str(data_root() / "sf0.01" / "documents.parquet")))))
+    clean = ["MAX_CONNECTION_RETRY_TIMEOUT_SECONDS", "getUserAccountBalanceFromDatabase", "https://example.com/path/to/some/article-title", "123456789012345678901234"]
+    leaked = ["q8ZrT2vLx0PmWc7YdK4n", "Hn3+Vb9/tRk2XwQ7mZ1pLs0e", "9f3a61c07be2d85410fa"]
+    rows = spark.createDataFrame(list(enumerate(clean + leaked)), "doc_id long, text string")
+    assert {r.doc_id for r in secrets.find_secrets(rows, model).collect() if r.spans} == {4, 5, 6}
+
+
 def test_secrets_are_found_and_redacted(spark, nothing):
     token = "q7Zt0pXv9LwB2nRk4YsD8hUj"
     texts = [None, "", f"é password = 'hunter2hunter2' and {token} here", "token=short", "a" * 40 + " plainidentifierwithoutspaces"]
