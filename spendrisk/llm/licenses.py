@@ -1,8 +1,10 @@
 """Identify licence notices in text with DataFrame functions and Spark ML.
 
-A text is read paragraph by paragraph. A logistic regression over sparse word
-n-grams names the licence family of a notice or calls it unknown; the closest
-template of that family then has to share enough of its words.
+A text is read paragraph by paragraph, with comment marks and single line breaks
+folded away, so that a wrapped notice is whole. A logistic regression over sparse
+word n-grams tells notices from other passages that speak of licences and ranks the
+licence families; the family named is the most probable one with a template that
+shares enough of its words with the passage.
 """
 
 from __future__ import annotations
@@ -19,16 +21,68 @@ from pyspark.sql import functions as F
 from spendrisk.session import stash
 
 UNKNOWN = "unknown"
-#: Usual notices of each licence family.
+#: Usual notices of each licence family, sentence by sentence; short ones stand for the many ways to begin them.
 TEMPLATES = {
-    "MIT": ["Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", "either version 3 of the License, or (at your option) any later version"],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "LGPL": ["This library is licensed under the GNU Lesser General Public License."],
-    "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3."],
-    "BSD": ["Released under the BSD License.", "Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "MIT": [
+        "Released under the MIT License.",
+        "under the MIT License",
+        "Use of this source code is governed by an MIT-style license",
+        "SPDX-License-Identifier: MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction, "
+        "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
+    ],
+    "Apache-2.0": [
+        "Licensed under the Apache License, Version 2.0.",
+        "under the Apache License 2.0",
+        "SPDX-License-Identifier: Apache-2.0",
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    ],
+    "GPL-3.0": [
+        "This work is licensed under the GNU General Public License, version 3.",
+        "under the GNU General Public License v3.0",
+        "under the GPLv3 license",
+        "SPDX-License-Identifier: GPL-3.0",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+        "redistribute it and/or modify it under the terms of the GNU General Public License version 3 as published by the Free Software Foundation",
+    ],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "under the GNU General Public License v2.0",
+        "under the GPLv2 license",
+        "SPDX-License-Identifier: GPL-2.0",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
+        "redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation",
+    ],
+    "LGPL": [
+        "This library is licensed under the GNU Lesser General Public License.",
+        "under the GNU Lesser General Public License",
+        "SPDX-License-Identifier: LGPL",
+        "redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version",
+        "redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    ],
+    "AGPL-3.0": [
+        "Licensed under the GNU Affero General Public License, version 3.",
+        "under the GNU Affero General Public License v3.0",
+        "SPDX-License-Identifier: AGPL-3.0",
+        "redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    ],
+    "BSD": [
+        "Released under the BSD License.",
+        "under the BSD License",
+        "under the BSD 3-Clause License",
+        "under the BSD 2-Clause License",
+        "Use of this source code is governed by a BSD-style license",
+        "SPDX-License-Identifier: BSD",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+    ],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "under the Mozilla Public License 2.0",
+        "SPDX-License-Identifier: MPL-2.0",
+    ],
     "CC-BY": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-SA": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "CC-BY-NC": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
@@ -36,7 +90,17 @@ TEMPLATES = {
     "proprietary": ["All rights reserved.", "Copyright. Unauthorized copying is prohibited."],
 }
 #: Every template holds one of these; a paragraph without any can't be confirmed and is not classified.
-CUES = r"(?i)licen[sc]|copyright|permission|redistribut|rights reserved|public domain"
+CUES = r"(?i)licen[sc]|copyright|permission|redistribut|rights[^\p{L}\p{N}]+reserved|public[^\p{L}\p{N}]+domain"
+#: Between paragraphs: lines without a letter or digit, such as empty ones and bare comment marks.
+GAP = r"\n(?:[^\p{L}\p{N}\n]*\n)+"
+#: A single line break with the comment mark after it.
+BREAK = r"\n[^\p{L}\p{N}\n]*(?:(?i:dnl|rem)\s)?"
+SENTENCE_END = r"(?<=[.!?])\s[^\p{L}\p{N}]*+(?=\p{Lu})"
+AROUND = 20  # words classified on either side of one that speaks of licences
+CUE_WORDS = r"licen[sc]|copyright|permission|redistribut|reserved|domain"
+#: Words that part families with like notices: a passage holds all of its template's, and no further qualifier.
+TELLING = r"\A(?:\p{N}+|v\p{N}+|mit|apache|a?l?gpl\w*|bsd|mozilla|mpl)\z"
+QUALIFIERS = ["lesser", "affero", "noncommercial", "nc", "sharealike", "sa", "noderivatives", "nd"]
 
 
 def words(text: Column) -> Column:
@@ -52,7 +116,7 @@ def templates(spark: SparkSession) -> DataFrame:
 def training_rows(docs: DataFrame, variants: int = 24, documents: int = 500) -> DataFrame:
     """Labelled word lists: varied templates, and ordinary paragraphs as ``unknown``.
 
-    A variant leaves out some words of its template and stands between words of an
+    A variant leaves out some words of its template and may stand after words of an
     ordinary paragraph. Those come from about ``documents`` texts, picked by a hash of
     their ids.
     """
@@ -65,7 +129,7 @@ def training_rows(docs: DataFrame, variants: int = 24, documents: int = 500) ->
     kept = F.filter("words", lambda w, k: (F.col("place") == 0) | (F.pmod(F.xxhash64(w, k, "place"), F.lit(12)) > 0))
     around = plain.groupBy("place").agg(F.min("words").alias("around"))
     varied = notices.withColumn("words", kept).join(around, "place", "left")
-    lead = F.when(F.col("place") % 3 == 1, F.slice("around", 1, 6)).otherwise(F.expr("cast(array() as array<string>)"))
+    lead = F.when(F.col("place") % 3 == 1, F.slice("around", 1, 6)).when(F.col("place") % 3 == 2, F.slice("around", 1, AROUND)).otherwise(F.expr("cast(array() as array<string>)"))
     varied = varied.select("family", F.concat(F.coalesce(lead, F.expr("cast(array() as array<string>)")), "words").alias("words"))
     # Notices that only speak of licences, and none of the families.
     others = ["This text has a licence of its own.", "See the license file.", "Ask for permission first.", "The copyright page is missing.", "A driving licence is needed here."]
@@ -82,11 +146,13 @@ class LicenseModel:
     least: float
 
     def classify(self, rows: DataFrame) -> DataFrame:
-        """Add family and probability to rows with ``words``."""
-        chances = vector_to_array("_chances")
-        named = F.element_at(F.array(*map(F.lit, self.families)), (F.col("_class") + 1).cast("int"))
-        scored = self.pipeline.transform(rows).withColumn("probability", F.array_max(chances))
-        return scored.withColumn("family", F.when(F.col("probability") >= self.least, named).otherwise(UNKNOWN)).drop("_pairs", "_one", "_two", "_chances", "_raw", "_class", "_features")
+        """Add chances (of each class), family and probability (of being a notice) to rows with ``words``."""
+        scored = self.pipeline.transform(rows).withColumn("chances", vector_to_array("_chances"))
+        scored = scored.withColumn("probability", 1 - F.col("chances")[0])
+        known = F.slice("chances", 2, len(self.families))
+        named = F.element_at(F.array(*map(F.lit, self.families[1:])), F.array_position(known, F.array_max(known)).cast("int"))
+        family = F.when(F.col("probability") >= self.least, named).otherwise(UNKNOWN)
+        return scored.withColumn("family", family).drop("_pairs", "_one", "_two", "_chances", "_raw", "_class", "_features")
 
 
 def fit_model(labelled: DataFrame, wrong: float = 0.01) -> LicenseModel:
@@ -113,31 +179,50 @@ def fit_model(labelled: DataFrame, wrong: float = 0.01) -> LicenseModel:
     return model
 
 
+def notices(docs: DataFrame) -> DataFrame:
+    """doc_id, paragraph (from 0) and words of every sentence and every line that speaks of licences.
+
+    Sentences make wrapped notices whole; lines part notices that no full stop
+    divides. Each word that speaks of licences comes with the words around it.
+    """
+    paragraphs = docs.where(F.col("text").rlike(CUES)).select("doc_id", F.posexplode(F.split("text", GAP)).alias("paragraph", "piece")).where(F.col("piece").rlike(CUES))
+    both = F.array_distinct(F.concat(F.split("piece", "\n"), F.split(F.regexp_replace("piece", BREAK, " "), SENTENCE_END)))
+    pieces = paragraphs.select("doc_id", "paragraph", F.explode(both).alias("piece")).where(F.col("piece").rlike(CUES)).withColumn("words", words(F.col("piece")))
+    places = F.filter(F.sequence(F.lit(1), F.size("words")), lambda k: F.get("words", k - 1).rlike(CUE_WORDS))
+    start = F.greatest(F.col("at") - AROUND, F.lit(1))
+    return pieces.select("doc_id", "paragraph", "words", F.explode(places).alias("at")).select(
+        "doc_id", "paragraph", F.slice("words", start, F.col("at") + AROUND + 1 - start).alias("words")
+    )
+
+
 def find_licenses(docs: DataFrame, model: LicenseModel, least_shared: float = 0.8) -> DataFrame:
-    """One row per notice: doc_id, paragraph (from 0), family, probability, shared.
+    """One row per row of ``notices``: doc_id, paragraph (from 0), family, probability, shared.
 
-    ``shared`` is the share of the closest template's word pairs that the paragraph
-    holds; below ``least_shared`` the family is ``unknown``. Texts without a notice,
+    ``shared`` is the share of the word pairs of the family's closest template that the
+    passage holds, ``least_shared`` or more; without one the family is ``unknown`` and
+    ``shared`` is 0. Texts without a notice,
     null and empty ones too, give no rows.
     """
-    pieces = (
-        docs.where(F.col("text").rlike(CUES))
-        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "piece"))
-        .where(F.col("piece").rlike(CUES))
-        .withColumn("words", words(F.col("piece")))
-    )
     pairs = lambda w: F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(F.size(w) - 1, F.lit(1))), lambda k: F.array_join(F.slice(w, k, 2), " ")))
-    known = templates(docs.sparkSession).groupBy("family").agg(F.collect_list(pairs(F.col("words"))).alias("_templates"))
-    named = model.classify(pieces).join(F.broadcast(known), "family", "left").withColumn("_pairs", pairs(F.col("words")))
-    shared = F.array_max(F.transform("_templates", lambda t: F.size(F.array_intersect(t, "_pairs")) / F.size(t)))
-    found = named.withColumn("shared", F.coalesce(shared, F.lit(0.0)))
-    return found.select("doc_id", "paragraph", F.when(F.col("shared") >= least_shared, F.col("family")).otherwise(UNKNOWN).alias("family"), "probability", "shared")
+    qualifiers = lambda w: F.array_sort(F.array_intersect(w, F.array(*map(F.lit, QUALIFIERS))))
+    place = F.array_position(F.array(*map(F.lit, model.families)), F.col("family")).cast("int")
+    template = F.struct("family", place.alias("place"), pairs(F.col("words")).alias("pairs"), F.filter("words", lambda w: w.rlike(TELLING)).alias("telling"), qualifiers(F.col("words")).alias("qualifiers"))
+    known = templates(docs.sparkSession).agg(F.collect_list(template).alias("_templates"))
+    passages = model.classify(notices(docs)).withColumnsRenamed({"family": "_family"}).withColumns({"_pairs": pairs(F.col("words")), "_qualifiers": qualifiers(F.col("words"))})
+    fits = lambda t: (F.size(F.array_except(t["telling"], "words")) == 0) & (t["qualifiers"] == F.col("_qualifiers"))
+    compared = F.transform(
+        F.filter("_templates", fits),
+        lambda t: F.struct(F.get("chances", t["place"] - 1).alias("chance"), (F.size(F.array_intersect(t["pairs"], "_pairs")) / F.size(t["pairs"])).alias("shared"), t["family"].alias("family")),
+    )
+    best = F.array_max(F.filter(compared, lambda t: t["shared"] >= least_shared))
+    found = passages.crossJoin(F.broadcast(known)).withColumn("_best", F.when(F.col("_family") != UNKNOWN, best))
+    return found.select("doc_id", "paragraph", F.coalesce("_best.family", F.lit(UNKNOWN)).alias("family"), "probability", F.coalesce("_best.shared", F.lit(0.0)).alias("shared"))
 
 
 def document_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """One row per document: doc_id, licenses (families found, sorted) and notices (paragraphs that speak of licences)."""
     found = find_licenses(docs, model).groupBy("doc_id").agg(
-        F.array_sort(F.collect_set(F.when(F.col("family") != UNKNOWN, F.col("family")))).alias("licenses"), F.count("*").alias("notices")
+        F.array_sort(F.collect_set(F.when(F.col("family") != UNKNOWN, F.col("family")))).alias("licenses"), F.size(F.collect_set("paragraph")).cast("long").alias("notices")
     )
     return docs.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id", F.coalesce("licenses", F.expr("cast(array() as array<string>)")).alias("licenses"), F.coalesce("notices", F.lit(0)).alias("notices")

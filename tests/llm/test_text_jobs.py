@@ -122,6 +122,30 @@ def test_licenses(spark):
     assert found == {0: [], 1: [], 2: ["MIT"], 3: [], 4: ["Apache-2.0", "proprietary"]}
 
 
+def test_wrapped_license_headers_keep_their_family(spark):
+    # The programs and their owners are made up for this test.
+    gnu = " * This {0} is free software{2} you can redistribute it and/or\n * modify it under the terms of the GNU {1}General Public\n * License as published by the Free Software Foundation{3} either\n * version {4} of the License, or (at your option) any later version.\n *\n * It is distributed in the hope that it will be useful,\n * but WITHOUT ANY WARRANTY."
+    headers = [
+        ("GPL-3.0", "/*\n" + gnu.format("program", "", ":", ",", 3) + "\n */\nint main() {}"),
+        ("GPL-2.0", "/*\n" + gnu.format("program", "", ";", ";", 2) + "\n */"),
+        ("LGPL", "/*\n" + gnu.format("library", "Lesser ", ";", ";", "2.1") + "\n */"),
+        ("AGPL-3.0", "/*\n" + gnu.format("program", "Affero ", ":", ",", 3) + "\n */"),
+        ("BSD", "# Copyright (c) 2021, Ada Example\n#\n# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions are\n# met:"),
+        ("MPL-2.0", "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy of the MPL was not distributed with this\n// file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+        ("Apache-2.0", '# Licensed under the Apache License, Version 2.0 (the "License");\r\n# you may not use this file except in compliance with the License.\r\n# You may obtain a copy of the License at\r\n#\r\n#     http://www.apache.org/licenses/LICENSE-2.0'),
+        ("MIT", 'Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the "Software"), to deal\nin the Software without restriction, including without limitation the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software, and to permit persons to whom the Software is\nfurnished to do so, subject to the following conditions:'),
+        ("MIT", "## License\n\nThis project is licensed under the MIT License - see the\n[LICENSE.md](LICENSE.md) file for details"),
+        ("MIT", "Licensed under the MIT License"),
+        ("MIT", " ".join(BASE * 20) + "\nthis tool is licensed under\nthe MIT License"),
+        ("BSD", "// Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file."),
+    ]
+    learned = [spark.createDataFrame([(k, f"{' '.join(BASE[k % 9:])}\n{' '.join(BASE[: 5 + k % 11])}") for k in range(60)], "doc_id long, text string"), spark.read.parquet(str(data_root() / "sf0.01" / "documents.parquet"))]
+    rows = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(headers)], "doc_id long, text string")
+    for docs in learned:
+        found = licenses.document_licenses(rows, licenses.fit_model(licenses.training_rows(docs))).collect()
+        assert {r.doc_id: r.licenses for r in found} == {k: [family] for k, (family, _) in enumerate(headers)}
+
+
 def test_shards_are_even_and_move_little(docs):
     before, after = (sharding.lookup_table([f"s{k}" for k in range(n)], 10_007) for n in (50, 49))
     counts = np.bincount(before)
