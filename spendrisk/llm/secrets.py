@@ -22,6 +22,7 @@ PATTERNS = {
 RANDOM = "random"
 #: Runs of characters that the models judge.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+MARKS = "+/_=-"  # those of them that aren't letters or digits
 FIRST, CODES = 32, 95  # printable ASCII
 
 
@@ -34,17 +35,30 @@ def random_strings(spark, count: int = 3_000) -> DataFrame:
 
 
 def ordinary_words(docs: DataFrame, documents: int = 2_000) -> DataFrame:
-    """Labelled words and numbers from about ``documents`` texts, picked by a hash of their ids.
+    """Labelled runs of candidate characters from about ``documents`` texts, picked by a hash of their ids.
 
-    Each word also comes as it would stand in a constant, a path and a name in camel
-    case, so that ordinary identifiers of many words don't pass for random strings.
+    Runs in which a letter follows a digit, or five digits a letter, may be secrets and
+    are left out. Each word also comes as it would stand in a constant, a path, a
+    name in camel case and a path or query of keys and values, and one in eight brings
+    a divider, so that none of these pass for random strings in texts that hold few.
     """
     every = max(1, docs.count() // documents)
     picked = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
-    words = picked.select(F.explode(F.regexp_extract_all("text", F.lit(r"\b(?:[A-Za-z_-]+[0-9]{0,4}|[0-9-]+)\b"), F.lit(0))).alias("word"))
-    slash, line = F.lit("/"), F.lit("_")
-    spellings = F.array("word", F.concat(line, F.upper("word"), line), F.concat(slash, "word", slash), F.concat("word", F.initcap("word")))
-    return words.select(F.explode(spellings).alias("token"), F.lit(False).alias("random"))
+    runs = picked.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9+/_=-]+"), F.lit(0))).alias("run")).where(~F.col("run").rlike("[0-9][A-Za-z]|[A-Za-z][0-9]{5}"))
+    slash, line, equals, plus = map(F.lit, "/_=+")
+    word = F.regexp_extract("run", "[A-Za-z0-9_-]+", 0)
+    dividers = F.array(*[F.lit((a + b) * 10) for a in MARKS for b in MARKS])
+    number = F.pmod(F.xxhash64("run"), F.lit(8 * len(MARKS) ** 2)).cast("int")
+    spellings = F.array(
+        "run",
+        F.concat(line, F.upper("word"), line),
+        F.concat(slash, "word", slash),
+        F.concat("word", F.initcap("word")),
+        F.concat(slash, "word", equals, "word", slash),
+        F.concat("word", plus, "word"),
+        F.get(dividers, number),
+    )
+    return runs.withColumn("word", word).select(F.explode(spellings).alias("token"), F.lit(False).alias("random"))
 
 
 def fit_model(labelled: DataFrame) -> list[float]:

@@ -91,6 +91,14 @@ def test_models_tell_random_strings_from_identifiers(spark):
     assert {r.doc_id for r in secrets.find_secrets(rows, model).collect() if r.spans} == {4, 5, 6}
 
 
+def test_dividers_and_paths_of_keys_and_values_are_no_secrets(spark):
+    # Texts are made up for this test.
+    model = secrets.fit_model(secrets.random_strings(spark).union(secrets.ordinary_words(spark.read.parquet(str(data_root() / "sf0.01" / "documents.parquet")))))
+    clean = [mark * n for mark in "=+/_-" for n in (20, 80)] + ["+---------+---------+", "-=-=-=-=-=-=-=-=-=-=-=-", "/user=name/page=list", "/year=2024/month=06/day=30/region=north", "https://example.com//search/q=red+shoes+for+children", "//////// Settings ////////////////////"]
+    rows = spark.createDataFrame(list(enumerate(clean)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in secrets.redact(secrets.find_secrets(rows, model)).collect()} == dict(enumerate(clean))
+
+
 def test_secrets_are_found_and_redacted(spark, nothing):
     token = "q7Zt0pXv9LwB2nRk4YsD8hUj"
     texts = [None, "", f"é password = 'hunter2hunter2' and {token} here", "token=short", "a" * 40 + " plainidentifierwithoutspaces"]
