@@ -13,8 +13,13 @@ from spendrisk.session import checkpoint_dir
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a language, and fill in a missing ``lang``."""
+    """Drop documents without a language, and fill in a missing ``lang``.
+
+    If no document is labelled, those with a letter stay, without a language.
+    """
     model = languages.train(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     named = languages.identify(docs, model).where(F.col("lang_pred") != languages.UNDETERMINED)
     return named.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from spendrisk.llm import bpe, languages, licenses, near_duplicates, order_minhash, packing, secrets, sharding
 from spendrisk.llm.batches import tokenizer_file
 from tests.conftest import data_root
@@ -71,6 +72,11 @@ def test_near_duplicates_equal_brute_force(docs, nothing):
     assert near_duplicates.drop_near_duplicates(docs).columns == docs.columns
 
 
+def test_unlabelled_documents_stay(spark, docs):
+    kept = corpus_pipeline.identify_languages(spark, docs, "")
+    assert [(r.doc_id, r.lang) for r in kept.orderBy("doc_id").collect()] == [(k, None) for k, t in enumerate(TEXTS) if re.search("[a-z]", t or "")]
+
+
 def test_order_minhash_notices_order(docs, nothing):
     sketch = order_minhash.OrderMinHash().sketch
     alike = lambda a, b: float((sketch(a) == sketch(b)).mean())
