@@ -256,6 +256,14 @@ def near_duplicates(docs: DataFrame, shingles: Shingles = Shingles(), block: int
 
 
 def drop_near_duplicates(docs: DataFrame, shingles: Shingles = Shingles()) -> DataFrame:
-    """The documents that stay: the one with the smallest doc_id of each class."""
-    kept = near_duplicates(docs, shingles).where("doc_id = class_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """The documents that stay: the one with the smallest doc_id of each class.
+
+    Rows count one by one, so of rows with equal ids and texts one stays. A null
+    doc_id comes after all others. Texts without a word all stay.
+    """
+    # Written once, as row numbers may differ from one reading of a plan to the next.
+    rows = stash(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    classes = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingles).select(F.col("doc_id").alias("_row"), "class_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = classes.join(rows.select("_row", "doc_id"), "_row").groupBy("class_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)

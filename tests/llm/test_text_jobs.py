@@ -72,6 +72,13 @@ def test_near_duplicates_equal_brute_force(docs, nothing):
     assert near_duplicates.drop_near_duplicates(docs).columns == docs.columns
 
 
+def test_one_of_each_group_of_near_duplicates_stays(spark):
+    text, other = " ".join(BASE), " ".join(BASE[::-1])
+    rows = [(7, text), (7, text), (None, text), (9, " ".join(BASE[:-1] + ["snow"])), (None, other), (None, other), (3, "one two"), (3, "three four")]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(7, text), (None, other), (3, "one two"), (3, "three four")], key=str)
+
+
 def test_unlabelled_documents_stay(spark, docs):
     kept = corpus_pipeline.identify_languages(spark, docs, "")
     assert [(r.doc_id, r.lang) for r in kept.orderBy("doc_id").collect()] == [(k, None) for k, t in enumerate(TEXTS) if re.search("[a-z]", t or "")]
