@@ -118,29 +118,41 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
     return F.when(text.rlike(pattern), folded).otherwise(none)
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with blanks in place of the spans, so that all other places stay the same."""
+
+    def cut(seen: Column, span: Column) -> Column:
+        start, end = F.greatest(span["start"], seen["end"]), F.greatest(span["end"], seen["end"])
+        between = F.substring(text, seen["end"] + 1, start - seen["end"])
+        return F.struct(end.alias("end"), F.concat(seen["out"], between, F.repeat(F.lit(" "), end - start)).alias("out"))
+
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    rest = lambda seen: F.concat(seen["out"], F.substring(text, seen["end"] + 1, F.length(text)))
+    return F.when(F.size(spans) > 0, F.aggregate(ordered, F.struct(F.lit(0).alias("end"), F.lit("").alias("out")), cut, rest)).otherwise(text)
+
+
 def find_secrets(docs: DataFrame, model: list[float], least: float = 25.0) -> DataFrame:
     """Add ``spans``: kind, start and end of every secret, by start and then kind.
 
     Places count code points; the end is exclusive. Spans of known form may overlap
-    each other. The models add runs of 20 characters or more with a log ratio of at
-    least ``least`` that overlap none of them. A null text has no spans. Replaces a
-    column of that name.
+    each other. The models add runs of 20 characters or more outside them with a log
+    ratio of at least ``least``. A null text has no spans. Replaces a column of that
+    name.
     """
     kinds = list(PATTERNS)
     rank = lambda kind: F.array_position(F.array(*map(F.lit, [*kinds, RANDOM])), kind)
     made = {f"_{k}": _matches(F.coalesce("text", F.lit("")), k, PATTERNS[k][0]) for k in kinds}
-    made[f"_{RANDOM}"] = _matches(F.coalesce("text", F.lit("")), RANDOM, CANDIDATE)
 
     def long_enough(kind: str) -> Column:
         pattern, group, length = PATTERNS[kind]
         return F.filter(F.col(f"_{kind}"), lambda s: F.length(F.regexp_extract(s["found"], pattern, group)) >= length)
 
     kept = docs.drop("spans").withColumns(made).withColumn("_base", F.concat(*map(long_enough, kinds)))
-    apart = lambda s: ~F.exists("_base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    judged = F.filter(F.col(f"_{RANDOM}"), lambda s: apart(s) & (log_ratio(s["found"], model) >= least))
+    kept = kept.withColumn("_rest", _blanked(F.coalesce("text", F.lit("")), F.col("_base"))).withColumn(f"_{RANDOM}", _matches(F.col("_rest"), RANDOM, CANDIDATE))
+    judged = F.filter(F.col(f"_{RANDOM}"), lambda s: log_ratio(s["found"], model) >= least)
     ordered = F.array_sort(F.transform(F.concat("_base", judged), lambda s: F.struct(s["start"].alias("start"), rank(s["kind"]).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"))))
     spans = F.transform(ordered, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return kept.withColumn("spans", spans).drop("_base", *made)
+    return kept.withColumn("spans", spans).drop("_base", "_rest", f"_{RANDOM}", *made)
 
 
 def redact(found: DataFrame, mark: str = "[secret]") -> DataFrame:

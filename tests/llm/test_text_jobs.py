@@ -112,6 +112,15 @@ def test_dividers_and_paths_of_keys_and_values_are_no_secrets(spark):
     assert {r.doc_id: r.text for r in secrets.redact(secrets.find_secrets(rows, model)).collect()} == dict(enumerate(clean))
 
 
+def test_random_parts_beside_secrets_of_known_form_are_found(spark):
+    # The keys are made up for this test.
+    model = secrets.fit_model(secrets.random_strings(spark).union(secrets.ordinary_words(spark.read.parquet(str(data_root() / "sf0.01" / "documents.parquet")))))
+    key, digits = "q7Zt0pXv9LwB2nRk4YsD8hUj", "0f3a61c07be2d85410fa9c3e77b1d264"
+    texts = [f"é {key}-{digits} end", f"{digits}/{key}", f"ordinary-words-before-it-{digits}", f"token={digits} {key}"]
+    found = secrets.redact(secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model))
+    assert {r.doc_id: r.text for r in found.collect()} == {0: "é [secret][secret] end", 1: "[secret][secret]", 2: "ordinary-words-before-it-[secret]", 3: "[secret] [secret]"}
+
+
 def test_secrets_are_found_and_redacted(spark, nothing):
     token = "q7Zt0pXv9LwB2nRk4YsD8hUj"
     texts = [None, "", f"é password = 'hunter2hunter2' and {token} here", "token=short", "a" * 40 + " plainidentifierwithoutspaces"]
