@@ -13,7 +13,7 @@ import gzip
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 VERSION = "WARC/1.1"
@@ -55,38 +55,39 @@ def write_pages(pages: DataFrame, path: str, date: str, least_bytes: int = 100,
 
     Of pages with equal payloads of at least ``least_bytes``, the one with the
     smallest page_id is a response and the others revisit it. A null html is an
-    empty payload, a null url leaves out the header. Rows equal in page_id and
-    payload are one capture. A page without page_id is always a response, and is
-    told apart by its url.
+    empty payload, a null url leaves out the header. Every row is a capture; equal
+    rows are numbered. A page without page_id is always a response.
     """
     html = F.coalesce("html", F.lit(""))
-    pages = pages.select("page_id", "url", html.alias("html"))
-    digests = pages.select("page_id", F.sha2("html", 256).alias("digest"), F.octet_length("html").alias("size"))
+    # A null url and an empty one differ.
+    pages = pages.select("page_id", "url", html.alias("html"), F.coalesce(F.concat(F.lit("url "), "url"), F.lit("")).alias("place"))
+    digests = pages.select("page_id", "place", F.sha2("html", 256).alias("digest"), F.octet_length("html").alias("size"))
     repeated = (
         digests.where((F.col("size") >= least_bytes) & F.col("page_id").isNotNull())
         .groupBy("digest")
-        .agg(F.min("page_id").alias("original"), F.max("page_id").alias("last"))
-        .where("last > original")
+        .agg(F.min(F.struct("page_id", "place")).alias("original"), F.max("page_id").alias("last"))
+        .where("last > original.page_id")
     )
-    revisits = digests.join(repeated, "digest").where("page_id > original").select("page_id", "digest", "original").distinct()
+    revisits = digests.join(repeated, "digest").where("page_id > original.page_id").select("page_id", "digest", "original").distinct()
 
-    # One exchange serves the removal of repeats and the join.
+    # One exchange serves the numbering of repeats and the join.
     parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     captures = (
-        pages.withColumns({"digest": F.sha2("html", 256), "name": F.coalesce(F.col("page_id").cast("string"), F.concat(F.lit("url "), "url"), F.lit(""))})
+        pages.withColumn("digest", F.sha2("html", 256))
         .repartition(parts, "page_id", "digest")
-        .dropDuplicates(["page_id", "name", "digest"])
+        .withColumn("repeat", F.row_number().over(Window.partitionBy("page_id", "digest", "place").orderBy("place")))
         .join(revisits, ["page_id", "digest"], "left")
     )
     uri = F.regexp_replace("url", r"[\r\n]", "%0A")
-    # Identifiers follow from page and payload, so a revisit can name its response.
-    def urn(kind: str, name: Column) -> Column:
-        digits = F.md5(F.concat_ws("|", F.lit(kind), name, "digest"))
+    # Identifiers follow from page, payload, url and repeat, so a revisit can name its response.
+    def urn(kind: str, page_id: Column, place: Column, repeat: Column) -> Column:
+        digits = F.md5(F.concat_ws("|", F.lit(kind), F.coalesce(page_id.cast("string"), F.lit("")), "digest", repeat.cast("string"), place))
         return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(digits, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"), F.lit(">"))
 
     is_revisit = F.col("original").isNotNull()
-    capture_id = urn("capture", F.col("name"))
-    refers_to = F.when(is_revisit, urn("capture", F.col("original").cast("string")))
+    row = F.col("page_id"), F.col("place"), F.col("repeat")
+    capture_id = urn("capture", *row)
+    refers_to = F.when(is_revisit, urn("capture", F.col("original.page_id"), F.col("original.place"), F.lit(1)))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length("html").cast("string"), F.lit(END))
     response = _record(
         F.when(is_revisit, "revisit").otherwise("response"),
@@ -103,7 +104,7 @@ def write_pages(pages: DataFrame, path: str, date: str, least_bytes: int = 100,
     host = F.coalesce(F.regexp_extract("url", r"^[a-z]+://([^/\s]+)", 1), F.lit(""))
     request = _record(
         "request",
-        urn("request", F.col("name")),
+        urn("request", *row),
         date,
         uri,
         "application/http; msgtype=request",
@@ -112,7 +113,7 @@ def write_pages(pages: DataFrame, path: str, date: str, least_bytes: int = 100,
     )
     metadata = _record(
         "metadata",
-        urn("metadata", F.col("name")),
+        urn("metadata", *row),
         date,
         uri,
         "application/warc-fields",

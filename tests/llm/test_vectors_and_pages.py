@@ -42,3 +42,15 @@ def test_archives_round_trip(spark, scratch_dir):
         assert found[page_id].request.record_id
     assert [found[k].type for k in range(1, 6)] == ["response", "revisit", "response", "response", "response"]
     assert found[2].refers_to == found[1].record_id and found[2].payload is None and bytes(found[1].payload) == page.encode()
+
+
+def test_every_row_is_archived(spark, scratch_dir):
+    page = "<p>words</p>" * 20
+    rows = [(1, "http://b.example", page), (1, "http://a.example", page), (1, "http://a.example", page), (2, "http://c.example", page), (2, None, page), (2, "", page), (None, None, page), (None, None, page)]
+    path = f"{scratch_dir}/repeated"
+    write_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), path, date="2024-01-01T00:00:00Z")
+    found = captures(read_records(spark, path)).collect()
+    assert len({r.record_id for r in found}) == len(found) == len(rows)
+    assert sorted(r.uri or "" for r in found) == sorted(url or "" for _, url, _ in rows)
+    responses = {r.record_id for r in found if r.type == "response"}
+    assert len(responses) == 5 and all(r.refers_to in responses for r in found if r.type == "revisit")
