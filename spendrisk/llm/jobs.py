@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendrisk.llm import bpe, languages, licenses, near_duplicates, packing, secrets, sharding, vector_links, warc
+from spendrisk.llm import bpe, filter_audit, languages, licenses, near_duplicates, packing, quality_trees, secrets, sharding, vector_links, warc, whitening
 from spendrisk.llm.batches import tokenizer_file
 from spendrisk.session import checkpoint_dir
 
@@ -18,6 +18,11 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def _held_out(doc_id: Column) -> Column:
+    """One document in three, which no model of these jobs learns from."""
+    return F.crc32(doc_id.cast("string")) % 3 == 1
+
+
 def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -57,7 +62,7 @@ def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from two thirds of them."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    held_out = _held_out(F.col("doc_id"))
     model = languages.train(docs.where(~held_out))
     return languages.identify(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
 
@@ -86,3 +91,22 @@ def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text they decode to."""
     return bpe.round_trip_digests(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters keep, remove and cost at each step of every order, per language."""
+    return filter_audit.audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading components of every vector, scaled to variance 1."""
+    made = whitening.whiten(_table(spark, data_dir, "embeddings"))
+    return made.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned from the labels of two thirds of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", _held_out(F.col("doc_id")).alias("held_out"))
+    trees = quality_trees.fit_quality(docs.where(~F.col("held_out")), _table(spark, data_dir, "labels"))
+    scored = quality_trees.score_quality(docs, trees)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
