@@ -102,9 +102,10 @@ class Config:
     # Skew handling: a card with more rows than this is split into
     # time-ordered chunks of about this many rows for the history windows.
     hot_card_rows: int = 1_000_000
-    # Partitions of the training rows. The fitted trees depend on this number, so
-    # set it by the size of the data (about 128 MB each), not by that of the cluster.
-    training_partitions: int = 16
+    # Most training rows in one partition. The fitted trees depend on how the rows are
+    # dealt, so the number of partitions follows from the rows, not from the cluster.
+    training_partition_rows: int = 1_000_000
+    least_training_partitions: int = 16
     feature_columns: tuple[str, ...] = field(default=FEATURE_COLUMNS)
 
 

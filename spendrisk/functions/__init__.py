@@ -6,7 +6,9 @@ from spendrisk.functions.columns import (
     mask_card,
     parse_amount,
     parse_wallclock,
+    percent,
     round_half_even,
+    sum_money,
     to_cents,
 )
 
@@ -16,6 +18,8 @@ __all__ = [
     "mask_card",
     "parse_amount",
     "parse_wallclock",
+    "percent",
     "round_half_even",
+    "sum_money",
     "to_cents",
 ]

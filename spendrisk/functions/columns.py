@@ -61,11 +61,25 @@ def round_half_even(x: Column, digits: int) -> Column:
 def to_cents(amount: Column) -> Column:
     """Amount as a whole number of cents, for exact sums and comparisons.
 
-    Null for amounts of more than 26 digits, which sums then leave out.
+    Null for amounts of more than 26 digits; ``sum_money`` counts those too.
     """
     return F.round(amount * F.lit(100.0)).try_cast("decimal(28,0)")
 
 
+def sum_money(amount: Column) -> Column:
+    """Aggregate: the sum of all amounts, exact to the cent, or 0 without any.
+
+    Amounts too large for whole cents are added as they are, so that none is left out.
+    """
+    cents = to_cents(amount)
+    return F.coalesce(F.sum(cents), F.lit(0)) / F.lit(100.0) + F.coalesce(F.sum(F.when(cents.isNull(), amount)), F.lit(0.0))
+
+
+def percent(part: Column, whole: Column) -> Column:
+    """Percentage of two counts, rounded half to even at one decimal; one division keeps ties exact."""
+    return F.rint(part * F.lit(1000.0) / whole) / F.lit(10.0)
+
+
 def mask_card(card: Column, keep: int) -> Column:
     """First ``keep`` characters of the card number followed by '...'.
 

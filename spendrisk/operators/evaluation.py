@@ -123,7 +123,7 @@ def roc_auc_exact(df: DataFrame, score: str = "impulse_risk_score", label: str =
     return area.select(
         F.coalesce(F.col("n_pos"), F.lit(0)).cast("long").alias("n_pos"),
         F.coalesce(F.col("n_neg"), F.lit(0)).cast("long").alias("n_neg"),
-        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_u") / (F.col("n_pos") * F.col("n_neg"))).alias(
+        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_u") / F.col("n_pos") / F.col("n_neg")).alias(
             "auc"
         ),
     )
@@ -158,11 +158,11 @@ def roc_auc_binned(df: DataFrame, score: str = "impulse_risk_score", label: str
     )
     below = F.coalesce(F.sum("neg").over(Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     area = binned.select("*", below.alias("_below")).agg(
-        F.sum(F.col("pos") * (F.col("_below") + F.col("neg") / 2.0)).alias("_u"),
+        F.sum(F.col("pos").cast("double") * (F.col("_below") + F.col("neg") / 2.0)).alias("_u"),
         F.sum("pos").alias("P"),
         F.sum("neg").alias("N"),
     )
-    return area.select(F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_u") / (F.col("P") * F.col("N"))).alias("auc_approx"))
+    return area.select(F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_u") / F.col("P") / F.col("N")).alias("auc_approx"))
 
 
 def cut_keys(df: DataFrame, group: str, order_key: Column, tie_key: str, bucket_key: Column, take: Column) -> DataFrame:

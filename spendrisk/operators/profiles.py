@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendrisk.config import Config, DEFAULT_CONFIG
-from spendrisk.functions import round_half_even, to_cents
+from spendrisk.functions import round_half_even, sum_money
 
 
 def risk_tier_from_tenths(sum_tenths: Column, n: Column, cfg: Config = DEFAULT_CONFIG) -> Column:
@@ -45,12 +45,11 @@ def top_category_per_card(rows: DataFrame) -> DataFrame:
 
 def _behaviour_aggs(cfg: Config) -> list[Column]:
     flagged = F.col("impulse_label") == 1
-    cents = to_cents(F.col("amt"))
     return [
         F.count(F.lit(1)).alias("total_txn_count"),
         F.sum(F.col("impulse_label")).cast("long").alias("impulse_txn_count"),
-        (F.sum(cents) / F.lit(100.0)).alias("total_spend"),
-        (F.coalesce(F.sum(F.when(flagged, cents)), F.lit(0)) / F.lit(100.0)).alias("impulse_spend"),
+        sum_money(F.col("amt")).alias("total_spend"),
+        sum_money(F.when(flagged, F.col("amt"))).alias("impulse_spend"),
         F.mode("category", True).alias("top_category"),
         F.avg(F.col("is_night").cast("double")).alias("night_txn_pct"),
         F.avg(F.col("is_weekend").cast("double")).alias("weekend_txn_pct"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendrisk.config import Config, DEFAULT_CONFIG, RISK_TIERS
-from spendrisk.functions import round_half_even, to_cents
+from spendrisk.functions import percent, sum_money, to_cents
 
 # Trigger name and the flag column that fires it.
 TRIGGER_FLAGS = (
@@ -94,12 +94,11 @@ def trigger_rates(labelled: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFram
 def card_monthly_impulse_rates(labelled: DataFrame) -> DataFrame:
     """Per card and month: rows, flagged rows, share, spend and flagged spend in cents-exact sums."""
     flagged = F.col("impulse_label") == 1
-    cents = to_cents(F.col("amt"))
     return labelled.groupBy("card_id", month_of(F.col("ts")).alias("month")).agg(
         F.count(F.lit(1)).alias("txn_count"),
         F.sum("impulse_label").cast("long").alias("impulse_count"),
-        (F.sum(cents) / 100.0).alias("spend"),
-        (F.coalesce(F.sum(F.when(flagged, cents)), F.lit(0)) / 100.0).alias("impulse_spend"),
+        sum_money(F.col("amt")).alias("spend"),
+        sum_money(F.when(flagged, F.col("amt"))).alias("impulse_spend"),
     ).select(
         "card_id",
         "month",
@@ -141,19 +140,23 @@ def impulse_rates_by_age(labelled: DataFrame) -> DataFrame:
     """
     flagged = F.col("impulse_label") == 1
     cents = to_cents(F.col("amt"))
+    large = F.when(cents.isNull(), F.col("amt"))  # too large for whole cents
+    total = lambda cents, large: F.coalesce(F.sum(cents), F.lit(0)) / 100.0 + F.coalesce(F.sum(large), F.lit(0.0))
     per_card = labelled.groupBy(age_at(F.col("dob"), F.col("ts")).alias("age"), "card_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(flagged).alias("n_flagged"),
         F.sum(cents).alias("cents"),
         F.sum(F.when(flagged, cents)).alias("flagged_cents"),
+        F.sum(large).alias("large"),
+        F.sum(F.when(flagged, large)).alias("flagged_large"),
     )
     return per_card.groupBy("age").agg(
         F.count(F.lit(1)).alias("n_cards"),
         F.sum("n").alias("txn_count"),
         F.sum("n_flagged").alias("impulse_count"),
         (F.sum("n_flagged") * 100.0 / F.sum("n")).alias("impulse_pct"),
-        (F.coalesce(F.sum("cents"), F.lit(0)) / 100.0).cast("double").alias("spend"),
-        (F.coalesce(F.sum("flagged_cents"), F.lit(0)) / 100.0).cast("double").alias("impulse_spend"),
+        total("cents", "large").alias("spend"),
+        total("flagged_cents", "flagged_large").alias("impulse_spend"),
     )
 
 
@@ -205,12 +208,11 @@ def dashboard_kpis(scores: DataFrame, profiles: DataFrame) -> DataFrame:
         (F.avg("impulse_ratio") * 100).alias("avg_impulse_rate"),
     )
     flagged = F.col("impulse_label") == 1
-    cents = to_cents(F.col("amt"))
     txn = scores.agg(
         F.count(F.lit(1)).alias("total_txns"),
         F.count_if(flagged).cast("long").alias("impulse_txns"),
-        (F.coalesce(F.sum(F.when(flagged, cents)), F.lit(0)) / 100.0).alias("impulse_spend"),
-        (F.coalesce(F.sum(cents), F.lit(0)) / 100.0).alias("total_spend"),
+        sum_money(F.when(flagged, F.col("amt"))).alias("impulse_spend"),
+        sum_money(F.col("amt")).alias("total_spend"),
     )
     return txn.select(
         "total_txns",
@@ -235,7 +237,7 @@ def monthly_impulse_trend(scores: DataFrame) -> DataFrame:
             F.sum("impulse_label").cast("long").alias("impulse_count"),
             F.count(F.lit(1)).alias("total_count"),
         )
-        .withColumn("impulse_pct", round_half_even(F.col("impulse_count") * 100.0 / F.col("total_count"), 1))
+        .withColumn("impulse_pct", percent(F.col("impulse_count"), F.col("total_count")))
         .orderBy("month")
     )
 
@@ -245,10 +247,10 @@ def export_category_rates(scores: DataFrame) -> DataFrame:
     return (
         scores.groupBy("category")
         .agg(
-            F.avg(F.col("impulse_label").cast("double")).alias("_share"),
+            F.sum("impulse_label").alias("_flagged"),
             F.count(F.lit(1)).alias("txn_count"),
         )
-        .select("category", round_half_even(F.col("_share") * 100, 1).alias("impulse_pct"), "txn_count")
+        .select("category", percent(F.col("_flagged"), F.col("txn_count")).alias("impulse_pct"), "txn_count")
         .orderBy(F.desc("impulse_pct"), F.asc("category"))
     )
 

@@ -7,10 +7,12 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from spendrisk.config import DEFAULT_CONFIG
 from spendrisk.functions import parse_amount, parse_wallclock
 from spendrisk.operators import evaluation, reports
-from spendrisk.operators.forest import fit_forest, predict
+from spendrisk.operators.forest import feature_matrix, fit_forest, predict, training_partitions
 from spendrisk.operators.history import card_features
+from spendrisk.operators.profiles import card_impulse_profiles
 from spendrisk.plans import model_jobs
 from spendrisk.plans.dashboard import dashboard_data
 from spendrisk.session import checkpoint_dir
@@ -79,3 +81,40 @@ def test_a_cluster_needs_a_shared_folder():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_dir(Session)
+
+
+def test_money_sums_leave_no_amount_out(spark):
+    rows = spark.sql("select 7L card_id, double(a) amt, timestamp_ntz'2024-01-05 10:00:00' ts, 'home' category, int(l) impulse_label, 0 is_night, 0 is_weekend, 0 eom_spike, 0 rapid_repeat, 50.0D impulse_risk_score, '1990-01-01' dob from values (5, 1), (1e27, 1), (0.1, 0), (0.2, 0) t(a, l)")
+    want, flagged = 5 + 1e27 + 0.3, 5 + 1e27
+    profile = card_impulse_profiles(rows).first()
+    month = reports.card_monthly_impulse_rates(rows).first()
+    age = reports.impulse_rates_by_age(rows).first()
+    kpis = reports.dashboard_kpis(rows, card_impulse_profiles(rows)).first()
+    assert (profile.total_spend, month.spend, age.spend, kpis.total_spend) == (want,) * 4
+    assert (profile.impulse_spend, month.impulse_spend, age.impulse_spend, kpis.impulse_spend) == (flagged,) * 4
+    assert card_impulse_profiles(rows.where("impulse_label = 0")).first().total_spend == 0.3
+
+
+def test_roc_area_of_billions_of_rows(spark, monkeypatch):
+    counts = spark.sql("select * from values (1.0D, 4000000000L, 0L), (0.0D, 0L, 4000000000L) t(score, pos, neg)")
+    monkeypatch.setattr(evaluation, "score_classes", lambda *_: counts)
+    assert evaluation.roc_auc_exact(counts).first()[:] == (4_000_000_000, 4_000_000_000, 1.0)
+
+
+def test_rates_round_exact_ties_to_even(spark):
+    row = lambda flagged, n: spark.range(n).select(F.lit("a").alias("category"), F.lit("2024-01-05").cast("timestamp").alias("trans_date_trans_time"), (F.col("id") < flagged).cast("int").alias("impulse_label"))
+    for flagged, n, want in ((23, 80, 28.8), (1, 16, 6.2), (3, 2000, 0.2), (1, 2000, 0.0)):
+        assert reports.export_category_rates(row(flagged, n)).first().impulse_pct == want
+        assert reports.monthly_impulse_trend(row(flagged, n)).first().impulse_pct == want
+
+
+def test_training_partitions_follow_the_rows():
+    assert training_partitions(100) == training_partitions(8_000_000) == 16
+    for rows in (10**7, 10**9, 10**12):
+        assert rows / training_partitions(rows) <= 500_000
+
+
+def test_an_unseen_category_has_a_code_of_its_own(spark):
+    labelled = spark.range(3).select(F.col("id").alias("txn_id"), F.element_at(F.array(*map(F.lit, ("food", "home", "new"))), F.col("id").cast("int") + 1).alias("category"), F.lit(0).alias("impulse_label"), *[F.lit(1.0).alias(c) for c in DEFAULT_CONFIG.feature_columns if c != "category_enc"])
+    codes = spark.createDataFrame([("food", 0), ("home", 1)], "category string, category_enc int")
+    assert {r.txn_id: r.category_enc for r in feature_matrix(labelled, codes).collect()} == {0: 0.0, 1: 1.0, 2: -1.0}
