@@ -267,6 +267,22 @@ def calendar_columns(ts: Column, cfg: Config = DEFAULT_CONFIG) -> dict[str, Colu
     }
 
 
+def end_of_month_spike(cfg: Config = DEFAULT_CONFIG) -> Column:
+    """1 for an amount late in the month above ``spike_num / spike_den`` times the card's baseline.
+
+    Reads ts, amt and the baseline columns of ``card_statistics``.
+    """
+    is_eom = F.dayofmonth("ts") >= cfg.end_of_month_day
+    # The mean of the early amounts is rounded in its last digits. Where that could
+    # decide, whole cents do.
+    level = F.col("eom_baseline") * F.lit(cfg.spike_num / cfg.spike_den)
+    close = (F.abs(F.col("amt") - level) < 1e-6) & (F.abs(level) < 1e9)
+    amt_c = F.round(F.col("amt") * 100).try_cast("decimal(18,0)")
+    exact = amt_c * F.col("_base_n") * F.lit(cfg.spike_den) > F.col("_base_cents").try_cast("decimal(28,0)") * F.lit(cfg.spike_num)
+    spike = is_eom & (F.col("_base_n") > 0) & F.when(close, exact).otherwise(F.col("amt") > level)
+    return F.when(spike, 1).otherwise(0)
+
+
 def card_features(clean: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """Every per-row feature of the rule and the model, for every cleaned row.
 
@@ -278,21 +294,13 @@ def card_features(clean: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     stats = stash(card_statistics(keyed, cfg), "card-stats")
     hist = history_windows(keyed, stats, cfg)
     long_ = cfg.long_window_rows
-    is_eom = F.dayofmonth("ts") >= cfg.end_of_month_day
-    # The mean of the early amounts is rounded in its last digits. Where that could
-    # decide, whole cents do.
-    level = F.col("eom_baseline") * F.lit(cfg.spike_num / cfg.spike_den)
-    close = (F.abs(F.col("amt") - level) < 1e-6) & (F.abs(level) < 1e9)
-    amt_c = F.round(F.col("amt") * 100).try_cast("decimal(18,0)")
-    exact = amt_c * F.col("_base_n") * F.lit(cfg.spike_den) > F.col("_base_cents").try_cast("decimal(28,0)") * F.lit(cfg.spike_num)
-    spike = is_eom & (F.col("_base_n") > 0) & F.when(close, exact).otherwise(F.col("amt") > level)
     out = hist.withColumns(calendar_columns(F.col("ts"), cfg)).withColumns(
         {
             "is_essential_cat": essential_flag(F.col("category"), cfg),
             "amt_zscore": (F.col("amt") - F.col(f"rolling_mean_{long_}"))
             / (F.col(f"rolling_std_{long_}") + F.lit(cfg.zscore_eps)),
             "rapid_repeat": (F.col("time_since_last_txn") < cfg.rapid_repeat_seconds).cast("int"),
-            "eom_spike": F.when(spike, 1).otherwise(0),
+            "eom_spike": end_of_month_spike(cfg),
             "gender_enc": F.col("gender").eqNullSafe("M").cast("int"),
         }
     )

@@ -73,3 +73,48 @@ def _remove(start: int = 0) -> None:
 
 
 atexit.register(_remove)
+
+
+# Stored tables that are replaced while they are in use ---------------------------
+
+# Folders that this process wrote and may remove again.
+_tracked: set[str] = set()
+
+
+def keep_track(path: str) -> str:
+    """Remember that this process writes ``path``, so that ``discard`` may remove it."""
+    _tracked.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this process wrote; any other stays."""
+    if path in _tracked:
+        target, fs = _hadoop_path(spark, path)
+        fs.delete(target, True)
+        _tracked.remove(path)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    target, fs = _hadoop_path(spark, path)
+    return fs.exists(target)
+
+
+def subfolders(spark: SparkSession, path: str, complete: bool = False) -> list[str]:
+    """Names of the folders in ``path``; with ``complete`` only those whose writing has ended."""
+    target, fs = _hadoop_path(spark, path)
+    if not fs.exists(target):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(target) if s.isDirectory()]
+    return sorted(n for n in names if not n.startswith("_") and (not complete or exists(spark, f"{path}/{n}/_SUCCESS")))
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files below ``path``; 0 if there is none."""
+    target, fs = _hadoop_path(spark, path)
+    return fs.getContentSummary(target).getLength() if fs.exists(target) else 0
