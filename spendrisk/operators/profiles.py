@@ -139,16 +139,55 @@ def risk_tiers_from_scores(scores: DataFrame, cfg: Config = DEFAULT_CONFIG) -> D
     )
 
 
+def tier_of_mean(mean: Column, cfg: Config = DEFAULT_CONFIG) -> Column:
+    """Tier of a stored mean score."""
+    return F.when(mean >= cfg.high_tier, F.lit("HIGH")).when(mean >= cfg.medium_tier, F.lit("MEDIUM")).otherwise(F.lit("LOW"))
+
+
+def scored_rows(scores: DataFrame) -> DataFrame:
+    """Rows of a score export in the columns that the history features read."""
+    return scores.select(
+        # Numbers only order purchases of the same second, whose order doesn't matter to profiles.
+        F.monotonically_increasing_id().alias("txn_id"),
+        F.col("cc_num").alias("card_id"),
+        F.col("trans_date_trans_time").cast("timestamp_ntz").alias("ts"),
+        "amt",
+        "category",
+        F.lit("nan").alias("gender"),
+        "impulse_risk_score",
+        "impulse_label",
+    )
+
+
+def profile_differences(stored: DataFrame, recomputed: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """One row per card and column in which two profile exports disagree.
+
+    Texts must be equal, numbers may differ by ``tolerance`` times the stored number, or
+    by ``tolerance`` where that is below 1. A card that one export lacks has nulls there.
+    """
+    names = [c for c in PROFILE_COLUMNS if c != "card_id"]
+    texts = {"top_category", "risk_tier"}
+    both = stored.alias("stored").join(recomputed.alias("again"), "cc_num", "full")
+    none = F.lit(None)
+
+    def compared(name: str) -> Column:
+        a, b = F.col(f"stored.{name}"), F.col(f"again.{name}")
+        if name in texts:
+            return F.struct(F.lit(name).alias("figure"), none.cast("double").alias("stored_value"), none.cast("double").alias("recomputed_value"), a.alias("stored_text"), b.alias("recomputed_text"), a.eqNullSafe(b).alias("same"))
+        a, b = a.cast("double"), b.cast("double")
+        close = F.coalesce(F.abs(a - b) <= tolerance * F.greatest(F.lit(1.0), F.abs(a)), F.lit(False))
+        return F.struct(F.lit(name).alias("figure"), a.alias("stored_value"), b.alias("recomputed_value"), none.cast("string").alias("stored_text"), none.cast("string").alias("recomputed_text"), (close | a.eqNullSafe(b)).alias("same"))
+
+    return both.select("cc_num", F.inline(F.array(*map(compared, names)))).where(~F.col("same")).drop("same")
+
+
 def tier_changes(profiles: DataFrame, scores: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """Cards whose tier by a new run's scores differs from that by their stored mean score.
 
     Both tiers follow from the means, so the stored tier text doesn't matter.
     """
     mean = F.col("mean_risk_score")
-    stored = (
-        F.when(mean >= cfg.high_tier, F.lit("HIGH")).when(mean >= cfg.medium_tier, F.lit("MEDIUM")).otherwise(F.lit("LOW"))
-    )
-    old = profiles.select("cc_num", stored.alias("old_tier"), mean.alias("old_mean_risk"))
+    old = profiles.select("cc_num", tier_of_mean(mean, cfg).alias("old_tier"), mean.alias("old_mean_risk"))
     new = risk_tiers_from_scores(scores, cfg).select(
         "cc_num", F.col("risk_tier").alias("new_tier"), mean.alias("new_mean_risk")
     )

@@ -65,12 +65,46 @@ def day_of_month_profile(labelled: DataFrame, cfg: Config = DEFAULT_CONFIG) -> D
     )
 
 
-def trigger_rates(labelled: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
-    """How often six triggers fire, over all rows and over flagged rows."""
-    triggers = [(name, F.col(flag) == 1) for name, flag in TRIGGER_FLAGS] + [
+def triggers_of(cfg: Config = DEFAULT_CONFIG) -> list[tuple[str, Column]]:
+    """The six triggers by name, in order, and whether each fires for a row."""
+    return [(name, F.col(flag) == 1) for name, flag in TRIGGER_FLAGS] + [
         ("high_zscore", F.col("amt_zscore") > cfg.zscore_min),
         ("impulse_category", F.col("is_impulse_cat") == 1),
     ]
+
+
+def key_triggers(labelled: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Per card: flagged rows and the trigger that most sets them apart from all its rows.
+
+    That is the trigger whose share of the flagged rows exceeds its share of all rows
+    the most; ties go to the larger share of the flagged rows, then to the earlier
+    trigger. Shares are compared in whole numbers. Null for a card without flagged rows.
+    """
+    triggers = triggers_of(cfg)
+    flagged = F.col("impulse_label") == 1
+    counts = labelled.groupBy("card_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(flagged).alias("impulse_count"),
+        *[F.count_if(fires).alias(f"{name}_all") for name, fires in triggers],
+        *[F.count_if(fires & flagged).alias(f"{name}_impulse") for name, fires in triggers],
+    )
+    whole = lambda column: F.col(column).cast("decimal(18,0)")
+    ranked = [
+        F.struct(
+            (whole(f"{name}_impulse") * whole("n") - whole(f"{name}_all") * whole("impulse_count")).alias("lead"),
+            F.col(f"{name}_impulse").alias("fired"),
+            F.lit(-place).alias("place"),
+            F.lit(name).alias("name"),
+        )
+        for place, (name, _) in enumerate(triggers)
+    ]
+    best = F.when(F.col("impulse_count") > 0, F.array_max(F.array(*ranked)))
+    return counts.select("card_id", "impulse_count", best["name"].alias("key_trigger"), F.try_divide(best["fired"] * 100.0, F.col("impulse_count")).alias("trigger_pct"))
+
+
+def trigger_rates(labelled: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """How often six triggers fire, over all rows and over flagged rows."""
+    triggers = triggers_of(cfg)
     flagged = F.col("impulse_label") == 1
     aggs = []
     for name, cond in triggers:

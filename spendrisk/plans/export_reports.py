@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from spendrisk.config import Config, DEFAULT_CONFIG
 from spendrisk.functions import mask_card
 from spendrisk.operators import evaluation, nudges, profiles, reports
-from spendrisk.plans.common import table
+from spendrisk.operators.history import card_features
+from spendrisk.plans.common import labelled, table
 from spendrisk.sources.exports import read_profile_table, read_score_table
 
 
@@ -118,6 +119,28 @@ def nudge_tier_changes(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT
     )
 
 
+def personal_recommendations(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Every card's tier, the trigger behind its impulsive purchases and the tier's messages."""
+    causes = reports.key_triggers(labelled(spark, data_dir, cfg), cfg).withColumnRenamed("card_id", "cc_num")
+    catalogue = table(spark, data_dir, "nudge_catalogue").groupBy("risk_tier").agg(F.array_sort(F.collect_list(F.struct("nudge_no", "nudge"))).alias("messages"))
+    cards = _profiles(spark, data_dir).select("cc_num", profiles.tier_of_mean(F.col("mean_risk_score"), cfg).alias("risk_tier"))
+    return cards.join(causes, "cc_num", "left").join(F.broadcast(catalogue), "risk_tier", "left").select(
+        "cc_num",
+        "risk_tier",
+        F.coalesce("impulse_count", F.lit(0)).cast("long").alias("impulse_count"),
+        "key_trigger",
+        "trigger_pct",
+        F.coalesce(F.col("messages.nudge"), F.array().cast("array<string>")).alias("nudges"),
+    )
+
+
+def reconcile_exports(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Card figures in which the stored profiles disagree with the score export."""
+    rows = card_features(profiles.scored_rows(_scores(spark, data_dir)), cfg)
+    recomputed = profiles.card_impulse_profiles(rows, cfg).withColumnRenamed("card_id", "cc_num")
+    return profiles.profile_differences(_profiles(spark, data_dir), recomputed)
+
+
 def card_nudges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every profile with its tier's ordered messages; unknown tiers take the LOW messages."""
     catalogue = table(spark, data_dir, "nudge_catalogue")

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendrisk.config import Config, DEFAULT_CONFIG
-from spendrisk.functions import epoch_seconds
-from spendrisk.operators import profiles, reports
+from spendrisk.functions import epoch_seconds, sum_money
+from spendrisk.operators import forecast, profiles, reports, sprees
 from spendrisk.operators.forest import category_codes as _category_codes
 from spendrisk.operators.history import calendar_columns, card_features, essential_flag, impulse_flag
 from spendrisk.operators.rule import CRITERIA, with_criteria, with_label
 from spendrisk.plans.common import cleaned, feed, features, labelled
+from spendrisk.session import stash
 from spendrisk.sources.feed import QUARANTINE_REASONS, clean_feed, clean_transactions, with_reason
 
 
@@ -203,6 +204,47 @@ def impulse_rates_by_age(spark: SparkSession, data_dir: str, cfg: Config = DEFAU
     return reports.impulse_rates_by_age(with_label(card_features(clean, cfg), cfg))
 
 
+def buying_sprees(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """When each card's buying sprees began and ended, their purchases, cost and impulsive part."""
+    return sprees.buying_sprees(labelled(spark, data_dir, cfg), cfg)
+
+
+def redelivery_inflation(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Each card's purchases, spend and flagged purchases with and without repeated deliveries.
+
+    Of a card's records with one trans_num, the first delivered is the purchase.
+    """
+    clean = clean_transactions(feed(spark, data_dir), keep=("trans_num",))
+    firsts = clean.groupBy("card_id", "trans_num").agg(F.min("txn_id").alias("txn_id")).select("txn_id")
+
+    def totals(rows: DataFrame, suffix: str) -> DataFrame:
+        return with_label(card_features(rows, cfg), cfg).groupBy("card_id").agg(
+            F.count(F.lit(1)).alias(f"txn_count{suffix}"),
+            sum_money(F.col("amt")).alias(f"spend{suffix}"),
+            F.sum("impulse_label").cast("long").alias(f"impulse_count{suffix}"),
+        )
+
+    both = totals(clean, "").join(totals(clean.join(firsts, "txn_id", "left_semi"), "_once"), "card_id")
+    return both.select("card_id", *[f"{name}{suffix}" for name in ("txn_count", "spend", "impulse_count") for suffix in ("", "_once")])
+
+
+def forecast_impulse_days(spark: SparkSession, data_dir: str, month: str = "2024-06", cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """The chance of an impulsive purchase per card and day of a month, from what was known before it.
+
+    ``had_impulse`` says what came true, by the whole feed.
+    """
+    clean = clean_transactions(feed(spark, data_dir), keep=("posted_at",))
+    first = F.lit(f"{month}-01").cast("date")
+    last = spark.range(1).select(F.last_day(first).cast("string")).first()[0]
+    known = stash(with_label(card_features(clean.where(F.col("posted_at") < first.cast("timestamp")), cfg), cfg).select("card_id", "ts", "impulse_label"), "known-labels")
+    chances = forecast.impulse_day_chances(known, f"{month}-01", last, cfg=cfg)
+    labels = with_label(card_features(clean, cfg), cfg)
+    came_true = labels.where((F.col("impulse_label") == 1) & F.to_date("ts").between(first, F.last_day(first))).select("card_id", F.to_date("ts").alias("day")).distinct()
+    return chances.join(came_true.withColumn("had_impulse", F.lit(1)), ["card_id", "day"], "left").select(
+        "card_id", "day", "probability", F.coalesce("had_impulse", F.lit(0)).alias("had_impulse")
+    )
+
+
 def approx_distinct_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct cards, 1% relative standard deviation."""
     clean = cleaned(spark, data_dir).clean
