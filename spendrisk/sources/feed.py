@@ -41,6 +41,7 @@ FEED_OPTIONAL = {
 CLEAN_COLUMNS = ("txn_id", "card_id", "ts", "amt", "category", "gender")
 
 QUARANTINE_REASONS = ("missing_card", "missing_time", "unreadable_time")
+DAMAGE_REASONS = ("wrong_field_count", "repeated_header", "unreadable_position")  # of CSV records only
 
 
 class FeedSchemaError(ValueError):
@@ -79,18 +80,35 @@ def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = True) -> Da
     CSV binds columns by position even with a header, so everything is read
     as strings and then selected by name. The unnamed first column is the
     record's position in the feed. ``multi_line`` is explained at ``read_csv_text``.
+
+    Broken lines don't end the run. A record with more or fewer fields than the header
+    or without a whole number as its position, and a header repeated among the records,
+    carry a ``damage`` and their text in ``record``; ``clean_feed`` sets them aside.
     """
-    text = read_csv_text(spark, path, multi_line)
+    text = read_csv_text(spark, path, multi_line, broken="_broken")
     first = text.columns[0]
     out = text.withColumnRenamed(first, "row_index") if first in ("", "_c0") else text
+    names = [c for c in out.columns if c != "_broken"]
+    position = F.when(F.col("row_index").rlike(r"^-?[0-9]+\z"), F.col("row_index").try_cast("long"))
+    repeated = F.lit(True)
+    for name, header in zip(names, text.columns):
+        repeated &= F.col(f"`{name}`").eqNullSafe(F.lit(header))
+    damage = (
+        F.when(F.col("_broken").isNotNull(), F.lit("wrong_field_count"))
+        .when(repeated, F.lit("repeated_header"))
+        .when(position.isNull(), F.lit("unreadable_position"))
+    )
+    original = F.coalesce("_broken", F.to_csv(F.struct(*[F.col(f"`{n}`") for n in names]), {"escape": '"'}))
     typed = out.select(
-        F.col("row_index").cast("long").alias("row_index"),
+        position.alias("row_index"),
         F.col("trans_date_trans_time"),
         F.col("cc_num").try_cast("long").alias("cc_num"),
         F.col("category"),
         F.col("amt"),
         F.col("gender"),
         *[F.col(c) for c in ("trans_num",) if c in out.columns],
+        damage.alias("damage"),
+        F.when(damage.isNotNull(), original).alias("record"),
     )
     check_feed_schema(typed)
     return typed
@@ -105,8 +123,10 @@ class CleanFeed:
 def with_reason(raw: DataFrame) -> DataFrame:
     """Add the parsed time ``_ts`` and ``_reason``, null for usable records."""
     ts = parse_wallclock(F.col("trans_date_trans_time"))
+    damage = F.col("damage") if "damage" in raw.columns else F.lit(None).cast("string")
     reason = (
-        F.when(F.col("cc_num").isNull(), F.lit("missing_card"))
+        F.when(damage.isNotNull(), damage)
+        .when(F.col("cc_num").isNull(), F.lit("missing_card"))
         .when(F.col("trans_date_trans_time").isNull(), F.lit("missing_time"))
         .when(ts.isNull(), F.lit("unreadable_time"))
     )
@@ -129,7 +149,8 @@ def clean_columns(keep: tuple[str, ...] = ()) -> list:
 def clean_feed(raw: DataFrame, keep: tuple[str, ...] = ()) -> CleanFeed:
     """Split the feed into cleaned rows and quarantined records.
 
-    ``keep`` names extra feed columns to carry through, such as posted_at.
+    ``keep`` names extra feed columns to carry through, such as posted_at. The
+    quarantine keeps the original text of damaged CSV records in ``record``.
     """
     reasoned = with_reason(raw)
     clean = reasoned.filter(F.col("_reason").isNull()).select(*clean_columns(keep))
@@ -138,6 +159,7 @@ def clean_feed(raw: DataFrame, keep: tuple[str, ...] = ()) -> CleanFeed:
         F.col("_reason").alias("reason"),
         F.col("cc_num"),
         F.col("trans_date_trans_time"),
+        *[F.col(c) for c in ("record",) if c in raw.columns],
     )
     return CleanFeed(clean, quarantine)
 
