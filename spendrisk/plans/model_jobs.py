@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendrisk.config import Config, DEFAULT_CONFIG
@@ -31,7 +31,7 @@ from spendrisk.operators.profiles import card_impulse_profiles as _card_impulse_
 from spendrisk.operators.rule import with_label
 from spendrisk.plans.common import cleaned, feed, materialize, work_dir
 from spendrisk.plans.export_reports import top_risk_cards_of
-from spendrisk.session import stash
+from spendrisk.session import stash, subfolders, temporary_tables
 from spendrisk.sources.exports import read_profile_table, read_profiles, write_profiles, write_scores
 from spendrisk.sources.feed import clean_feed, clean_transactions
 
@@ -246,6 +246,17 @@ def feature_importances(spark: SparkSession, data_dir: str, cfg: Config = DEFAUL
 # Incremental scoring ---------------------------------------------------------
 
 
+def score_new_rows(clean: DataFrame, is_new: Column, bundle: ForestBundle, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Scores of the new rows of ``clean``, which has posted_at, by a fitted model.
+
+    Features need whole histories, so those of the cards with new rows are recomputed.
+    """
+    touched = clean.filter(is_new).select("card_id").distinct()
+    history = clean.join(touched, "card_id", "left_semi")
+    rows = model_table(history, bundle.codes, cfg, keep=("posted_at",)).filter(is_new)
+    return predict(bundle.model, rows, cfg).select(*SCORED_COLUMNS, "posted_at")
+
+
 def rescore(
     spark: SparkSession,
     raw: DataFrame,
@@ -256,23 +267,39 @@ def rescore(
 ) -> DataFrame:
     """Score the records posted after ``cutoff`` with a fitted model.
 
-    Features need each card's whole history, so the histories of the cards
-    that received new records are recomputed (all postings), and only the
-    new rows are scored, once. With ``scores_path`` they join the score export
-    there in a folder of their own, named after the cutoff, which a rerun
-    replaces; older rows are not rewritten.
+    With ``scores_path`` the new scores join the export there, see ``append_scores``.
     """
     clean = clean_transactions(raw, keep=("posted_at",))
-    touched = clean.filter(F.col("posted_at") > cutoff).select("card_id").distinct()
-    history = clean.join(touched, "card_id", "left_semi")
-    rows = model_table(history, bundle.codes, cfg, keep=("posted_at",)).filter(F.col("posted_at") > cutoff)
-    scored = stash(predict(bundle.model, rows, cfg).select(*SCORED_COLUMNS), "rescored")
+    scored = stash(score_new_rows(clean, F.col("posted_at") > cutoff, bundle, cfg), "rescored")
     if scores_path is not None:
-        name = spark.range(1).select(F.date_format(cutoff, "yyyy-MM-dd-HH-mm-ss")).first()[0]
-        write_scores(scored, f"{scores_path}/batch={name}")
+        append_scores(spark, scored, scores_path)
     return scored.select("txn_id", "card_id", "impulse_risk_score", "impulse_label")
 
 
+def append_scores(spark: SparkSession, scored: DataFrame, scores_path: str) -> None:
+    """Add scores to an export without rewriting older ones or adding a transaction twice.
+
+    Each addition is a folder named after the posting times that it spans, in
+    microseconds. What was posted within the span of an earlier addition is in the export
+    already, so runs may overlap. An addition that stopped midway doesn't count, and
+    running it again replaces what it left.
+    """
+    posted = F.unix_micros(F.col("posted_at").cast("timestamp"))
+    spans = [tuple(map(int, name.split("=")[1].split("_"))) for name in subfolders(spark, scores_path, complete=True)]
+    for low, high in spans:
+        scored = scored.where(~posted.between(low, high))
+    first, last = scored.agg(F.min(posted), F.max(posted)).first()
+    if first is None:
+        return
+    # Rows before, between and after earlier additions go to folders of their own, so that no span covers another.
+    starts = [first, *sorted(high + 1 for _, high in spans if first < high < last)]
+    for start, end in zip(starts, [*starts[1:], last + 1]):
+        part = scored.where(posted.between(start, end - 1))
+        low, high = part.agg(F.min(posted), F.max(posted)).first()
+        if low is not None:
+            write_scores(part, f"{scores_path}/posted={low}_{high}")
+
+
 def default_cutoff(raw: DataFrame):
     """A cutoff 30 days before the latest posting: the recent deliveries."""
     return raw.agg(F.max("posted_at") - F.expr("INTERVAL 30 DAYS")).scalar()
@@ -286,11 +313,49 @@ def rescore_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     cutoff = default_cutoff(raw)
     # An export that ends at the cutoff, for the new scores to join.
     export = work_dir(spark, "rescored-export")
-    older = raw.filter(F.col("posted_at") <= cutoff).select(F.col("row_index").alias("txn_id"))
-    write_scores(run.scored.join(older, "txn_id", "left_semi"), f"{export}/batch=before")
+    older = raw.filter(F.col("posted_at") <= cutoff).select(F.col("row_index").alias("txn_id"), "posted_at")
+    append_scores(spark, run.scored.join(older, "txn_id"), export)
     return rescore(spark, raw, cutoff, bundle, scores_path=export)
 
 
+def retrain_and_score_month(spark: SparkSession, clean: DataFrame, month: str, out_dir: str, cfg: Config = DEFAULT_CONFIG) -> None:
+    """Fit a forest on what was posted before ``month`` (yyyy-MM) and score what the month brought.
+
+    ``clean`` has posted_at. The model, the scores and their area under the ROC curve go to
+    folders of the month, which running it again replaces. The rows before the month
+    must hold both labels.
+    """
+    start = F.lit(f"{month}-01").cast("timestamp")
+    end = F.add_months(F.lit(f"{month}-01").cast("date"), 1).cast("timestamp")
+    with temporary_tables():
+        before = clean.where(F.col("posted_at") < start)
+        codes = stash(category_codes(before), "category-codes")
+        rows = split_flags(stash(model_table(before, codes, cfg), "model-table"), cfg)
+        ForestBundle(fit_forest(rows.where("is_test = 0"), cfg), codes).save(f"{out_dir}/models/run_month={month}")
+        bundle = ForestBundle.load(spark, f"{out_dir}/models/run_month={month}")
+        scored = score_new_rows(clean.where(F.col("posted_at") < end), F.col("posted_at") >= start, bundle, cfg)
+        path = f"{out_dir}/scores/run_month={month}"
+        scored.select("txn_id", "card_id", "impulse_label", "impulse_risk_score").write.mode("overwrite").parquet(path)
+        evaluation.roc_auc_exact(spark.read.parquet(path)).write.mode("overwrite").parquet(f"{out_dir}/areas/run_month={month}")
+
+
+def retrain_and_score(spark: SparkSession, raw: DataFrame, out_dir: str, first_month: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Run ``retrain_and_score_month`` for every posting month from ``first_month`` on; returns the whole export."""
+    clean = clean_transactions(raw, keep=("posted_at",))
+    month = F.date_format("posted_at", "yyyy-MM")
+    for row in clean.where(month >= first_month).select(month.alias("month")).distinct().orderBy("month").collect():
+        retrain_and_score_month(spark, clean, row.month, out_dir, cfg)
+    columns = "txn_id bigint, card_id bigint, run_month string, impulse_label int, impulse_risk_score double"
+    if not subfolders(spark, f"{out_dir}/scores"):
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).parquet(f"{out_dir}/scores").select("txn_id", "card_id", "run_month", "impulse_label", "impulse_risk_score")
+
+
+def monthly_retrain_and_score(spark: SparkSession, data_dir: str, first_month: str = "2024-04", cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Every posting month from April 2024 on, scored by a forest that knows only what came before it."""
+    return retrain_and_score(spark, feed(spark, data_dir), work_dir(spark, "monthly"), first_month, cfg)
+
+
 def merge_profiles(existing: DataFrame, batch: DataFrame) -> DataFrame:
     """Replace the profiles of cards in ``batch`` and add its new cards.
 
