@@ -13,7 +13,8 @@ look back along that order:
 A plain ``Window.partitionBy("card_id")`` puts one card in one task. Real
 feeds have shared fleet cards that hold a large share of all rows, so a card
 with more than ``hot_card_rows`` rows is cut into time-ordered chunks of about
-that many rows, at minute boundaries. Each chunk is processed in its own window
+that many rows, between minutes or, where one minute holds too many rows, between
+seconds or records. Each chunk is processed in its own window
 partition, ``(card_id, chunk)``, and is given the context it needs from before
 its start:
 
@@ -39,6 +40,10 @@ from spendrisk.config import Config, DEFAULT_CONFIG
 from spendrisk.functions import epoch_seconds, to_cents
 from spendrisk.session import stash
 
+# Numbers that units of one minute can take, and pieces that a second is cut into at most.
+UNITS_PER_MINUTE = 4096
+CUTS_PER_SECOND = 64
+
 KIND_COUNT = 0  # per-second count carried from before a chunk
 KIND_HALO = 1  # row copied from before a chunk
 KIND_MAIN = 2  # the chunk's own row
@@ -66,68 +71,95 @@ def card_statistics(keyed: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame
     )
 
 
-def _chunk_plan(keyed: DataFrame, hot: DataFrame, cfg: Config):
-    """Chunks of the hot cards, with the minutes that form their halos.
-
-    Returns (minute_chunks, chunks, row_halo_minutes, count_halo_minutes):
+def _units(keyed: DataFrame, hot: DataFrame, cfg: Config) -> DataFrame:
+    """Add ``_unit``: pieces of a card's history, in order, that chunks are made of.
 
-    * minute_chunks: card_id, _minute, chunk for every active minute of a hot card;
-    * chunks: card_id, chunk, chunk_start (rows before the chunk), first minute;
-    * row_halo_minutes: card_id, _minute, target chunk whose row halo it feeds;
-    * count_halo_minutes: card_id, _minute, target chunk whose count halo it feeds.
-
-    All four are small (one row per active minute of a hot card at most) and
-    are derived from one per-minute count, written once.
+    A unit is a minute. Where a minute holds more than a chunk's rows, its seconds are
+    units, and a second with too many rows is cut further along txn_id.
+    """
+    rows = keyed.join(hot, "card_id", "left_semi")
+    # One unit per minute; the numbers between are for cut minutes.
+    whole_minute = F.col("_minute") * UNITS_PER_MINUTE
+    heavy = rows.groupBy("card_id", "_minute").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > cfg.hot_card_rows).select("card_id", "_minute")
+    heavy = stash(heavy, "heavy-minutes")
+    if heavy.isEmpty():
+        return keyed.withColumn("_unit", whole_minute)
+    cuts = F.percentile_approx("txn_id", [k / CUTS_PER_SECOND for k in range(1, CUTS_PER_SECOND)], 10_000)
+    seconds = rows.join(heavy, ["card_id", "_minute"], "left_semi").groupBy("card_id", "ts_unix").agg(F.count(F.lit(1)).alias("n"), cuts.alias("cuts"))
+    seconds = stash(seconds.select("card_id", "ts_unix", F.when(F.col("n") > cfg.hot_card_rows, F.col("cuts")).alias("cuts"), F.lit(True).alias("_heavy")), "heavy-seconds")
+    passed = F.coalesce(F.size(F.filter("cuts", lambda cut: cut < F.col("txn_id"))), F.lit(0))
+    inside = F.when(F.col("_heavy"), F.pmod("ts_unix", F.lit(60)) * CUTS_PER_SECOND + F.when(F.col("cuts").isNull(), 0).otherwise(passed)).otherwise(0)
+    return keyed.join(seconds, ["card_id", "ts_unix"], "left").withColumn("_unit", whole_minute + inside).drop("cuts", "_heavy")
+
+
+def _chunk_plan(rows: DataFrame, cfg: Config):
+    """Chunks of the hot cards' ``rows``, with what forms their halos.
+
+    Returns (unit_chunks, chunks, row_halo_units, count_rows):
+
+    * unit_chunks: card_id, _unit, chunk for every unit of a hot card;
+    * chunks: card_id, chunk, chunk_start (rows before the chunk), first unit;
+    * row_halo_units: card_id, _unit, target chunk whose row halo it feeds;
+    * count_rows: the rows per second, ``_w``, of the six hours before each chunk.
+
+    They are small and derived from the rows per unit and second, written once.
     """
     size = cfg.hot_card_rows
     reach = cfg.long_window_rows - 1
-    minutes = (
-        keyed.join(hot, "card_id", "left_semi")
-        .groupBy("card_id", "_minute")
-        .agg(F.count(F.lit(1)).alias("_m_rows"))
-    )
-    by_time = Window.partitionBy("card_id").orderBy("_minute")
-    minutes = (
-        minutes.withColumn(
+    seconds = stash(rows.groupBy("card_id", "_unit", "ts_unix").agg(F.count(F.lit(1)).alias("_w")), "hot-seconds")
+    by_time = Window.partitionBy("card_id").orderBy("_unit")
+    units = (
+        seconds.groupBy("card_id", "_unit")
+        .agg(F.sum("_w").alias("_u_rows"))
+        .withColumn(
             "_before",
-            F.coalesce(F.sum("_m_rows").over(by_time.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+            F.coalesce(F.sum("_u_rows").over(by_time.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
         )
         .withColumn("chunk", F.floor(F.col("_before") / size).cast("long"))
     )
-    minutes = stash(minutes, "hot-minutes")
-    chunks = minutes.groupBy("card_id", "chunk").agg(
-        F.min("_before").alias("chunk_start"), F.min("_minute").alias("_first_minute")
+    units = stash(units, "hot-units")
+    chunks = units.groupBy("card_id", "chunk").agg(
+        F.min("_before").alias("chunk_start"), F.min("_unit").alias("_first_unit")
     )
-    # A minute feeds the row halo of chunk c when it ends inside the `reach`
+    # A unit feeds the row halo of chunk c when it ends inside the `reach`
     # rows before c starts. Only two chunk numbers can qualify.
-    after = F.col("_before") + F.col("_m_rows")
-    candidates = minutes.select(
+    after = F.col("_before") + F.col("_u_rows")
+    candidates = units.select(
         "card_id",
-        "_minute",
+        "_unit",
         after.alias("_after"),
         F.array_distinct(
             F.array(
                 F.floor(after / size).cast("long"), F.floor((after + reach - 1) / size).cast("long")
             )
         ).alias("_cands"),
-    ).select("card_id", "_minute", "_after", F.explode("_cands").alias("chunk"))
+    ).select("card_id", "_unit", "_after", F.explode("_cands").alias("chunk"))
     row_halo = (
         candidates.join(chunks, ["card_id", "chunk"])
         .filter(
             (F.col("_after") <= F.col("chunk_start"))
             & (F.col("_after") > F.col("chunk_start") - reach)
         )
-        .select("card_id", "_minute", F.col("chunk").alias("_target"))
+        .select("card_id", "_unit", F.col("chunk").alias("_target"))
     )
     span = (cfg.velocity_seconds + 59) // 60
+    minute = lambda unit: F.floor(F.col(unit) / UNITS_PER_MINUTE)
     count_halo = chunks.filter(F.col("chunk_start") > 0).select(
         "card_id",
         F.col("chunk").alias("_target"),
-        F.explode(
-            F.sequence(F.col("_first_minute") - span, F.col("_first_minute") - 1)
-        ).alias("_minute"),
+        "_first_unit",
+        F.explode(F.sequence(minute("_first_unit") - span, minute("_first_unit"))).alias("_minute"),
+    )
+    # Of the minute in which a chunk begins, the units before it count.
+    count_rows = (
+        seconds.withColumn("_minute", minute("_unit"))
+        .join(count_halo, ["card_id", "_minute"])
+        .filter(F.col("_unit") < F.col("_first_unit"))
+        .groupBy("card_id", "_target", "ts_unix")
+        .agg(F.sum("_w").alias("_w"))
+        .select("card_id", F.col("_target").alias("chunk"), "ts_unix", F.lit(KIND_COUNT).alias("_kind"), "_w")
     )
-    return minutes.select("card_id", "_minute", "chunk"), chunks, row_halo, count_halo
+    return units.select("card_id", "_unit", "chunk"), chunks, row_halo, count_rows
 
 
 def history_windows(keyed: DataFrame, stats: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -149,14 +181,15 @@ def history_windows(keyed: DataFrame, stats: DataFrame, cfg: Config = DEFAULT_CO
             {"chunk": F.lit(0).cast("long"), "_kind": F.lit(KIND_MAIN), "_w": F.lit(1).cast("long")}
         )
     else:
-        minute_chunks, chunks, row_halo, count_halo = _chunk_plan(keyed, hot, cfg)
+        placed = _units(keyed, hot, cfg)
+        unit_chunks, chunks, row_halo, count_rows = _chunk_plan(placed.join(hot, "card_id", "left_semi"), cfg)
         main = (
-            keyed.join(minute_chunks, ["card_id", "_minute"], "left")
+            placed.join(unit_chunks, ["card_id", "_unit"], "left")
             .withColumn("chunk", F.coalesce(F.col("chunk"), F.lit(0).cast("long")))
             .withColumn("_kind", F.lit(KIND_MAIN))
             .withColumn("_w", F.lit(1).cast("long"))
         )
-        halo_rows = keyed.join(row_halo, ["card_id", "_minute"]).select(
+        halo_rows = placed.join(row_halo, ["card_id", "_unit"]).select(
             "card_id",
             F.col("_target").alias("chunk"),
             "ts",
@@ -167,13 +200,7 @@ def history_windows(keyed: DataFrame, stats: DataFrame, cfg: Config = DEFAULT_CO
             F.lit(KIND_HALO).alias("_kind"),
             F.lit(0).cast("long").alias("_w"),
         )
-        count_rows = (
-            keyed.join(count_halo, ["card_id", "_minute"])
-            .groupBy("card_id", "_target", "ts_unix")
-            .agg(F.count(F.lit(1)).alias("_w"))
-            .select("card_id", F.col("_target").alias("chunk"), "ts_unix", F.lit(KIND_COUNT).alias("_kind"), "_w")
-        )
-        stacked = main.drop("_minute").unionByName(halo_rows, allowMissingColumns=True).unionByName(
+        stacked = main.drop("_minute", "_unit").unionByName(halo_rows, allowMissingColumns=True).unionByName(
             count_rows, allowMissingColumns=True
         )
 

@@ -7,11 +7,14 @@ with ties, exact thresholds, first rows, a missing baseline and bad values.
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from spendrisk.config import DEFAULT_CONFIG
 from spendrisk.operators.evaluation import classification_report, roc_auc_exact
+from spendrisk.operators import history
 from spendrisk.operators.history import card_features
 from spendrisk.operators.nudges import sample_card
 from spendrisk.operators.profiles import card_impulse_profiles
@@ -148,9 +151,7 @@ def test_metrics(labelled):
 
 def test_split_cards_give_the_same_features(spark, labelled, raw):
     """A card cut into chunks yields the same features as an unsplit card."""
-    from dataclasses import replace
 
-    from spendrisk.config import DEFAULT_CONFIG
 
     many = spark.createDataFrame(
         [
@@ -195,3 +196,19 @@ def test_quarantine_reasons(spark):
         105: "missing_card",
     }
     assert [r.txn_id for r in split.clean.collect()] == [106]
+
+
+@pytest.mark.parametrize("seconds", [1, 50])
+def test_a_card_that_is_busy_for_one_minute_is_split(spark, seconds):
+    rows = spark.range(400).select(
+        (F.col("id") * 37 % 400).alias("txn_id"), F.lit(7).cast("long").alias("card_id"),
+        F.expr(f"timestamp_ntz'2024-01-26 10:00:00' + make_dt_interval(0, 0, 0, floor(id * {seconds} / 400))").alias("ts"),
+        (F.col("id") % 23).cast("double").alias("amt"), F.element_at(F.array(F.lit("home"), F.lit("misc_net")), (F.col("id") % 2 + 1).cast("int")).alias("category"), F.lit("F").alias("gender"),
+    )
+    cfg = replace(DEFAULT_CONFIG, hot_card_rows=40)
+    keyed = history.with_time_keys(rows).withColumn("is_impulse_cat", history.impulse_flag(F.col("category")))
+    placed = history._units(keyed, rows.select("card_id").distinct(), cfg)
+    assert placed.groupBy("_unit").count().agg(F.max("count")).first()[0] <= 40
+    columns = ["txn_id", "seq_no", "txn_velocity_6h", "time_since_last_txn", "impulse_cat_ratio_last10", "rolling_mean_7", "rolling_mean_30", "rolling_std_30"]
+    rounded = lambda df: sorted(tuple(round(float(v), 9) for v in r) for r in df.select(columns).collect())
+    assert rounded(history.card_features(rows, cfg)) == rounded(history.card_features(rows))
