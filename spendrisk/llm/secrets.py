@@ -9,6 +9,7 @@ the second is a secret too.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,42 +94,57 @@ def fit_model(labelled: DataFrame) -> list[float]:
 def log_ratio(token: Column, model: list[float]) -> Column:
     """How much better the model of random strings explains a token, in nats."""
     table = F.split(F.lit(",".join(f"{x:.4f}" for x in model)), ",").cast("array<double>")
-    code = lambda k: F.ascii(F.substring(token, k, F.lit(1))) - FIRST
-    return F.aggregate(
-        F.sequence(F.lit(1), F.length(token) - 1), F.lit(0.0), lambda total, k: total + F.get(table, code(k) * CODES + code(k + 1))
-    )
 
+    def add(seen: Column, character: Column) -> Column:
+        code = F.ascii(character) - FIRST
+        step = F.coalesce(F.get(table, seen["code"] * CODES + code), F.lit(0.0))
+        return F.struct(code.alias("code"), (seen["total"] + F.when(seen["code"] >= 0, step).otherwise(0.0)).alias("total"))
 
-def _matches(text: Column, kind: str, pattern: str) -> Column:
-    """Leftmost matches that don't overlap: kind, start, end (code points, end exclusive) and the matched text.
+    return F.aggregate(F.split(token, ""), F.struct(F.lit(-1).alias("code"), F.lit(0.0).alias("total")), add)["total"]
 
-    The text between the matches gives their places.
-    """
-    none = F.expr("cast(array() as array<struct<kind:string, start:int, end:int, found:string>>)")
+
+def _cut(text: Column, pattern: str) -> Column:
+    """The text in pieces of two parts: ``between``, and ``found``, a match of the pattern or null at the end."""
     between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    return F.arrays_zip(between.alias("between"), found.alias("found"))
 
-    def add(seen: Column, pair: Column) -> Column:
-        start = seen["end"] + F.length(pair["between"])
-        end = start + F.length(pair["found"])
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair["found"].alias("found"))
-        return F.struct(end.alias("end"), F.concat(seen["spans"], F.array(span)).alias("spans"))
 
-    pairs = F.filter(F.arrays_zip(between.alias("between"), found.alias("found")), lambda p: p["found"].isNotNull())
-    folded = F.aggregate(pairs, F.struct(F.lit(0).alias("end"), none.alias("spans")), add)["spans"]
-    return F.when(text.rlike(pattern), folded).otherwise(none)
+def _spans(pieces: Column, kind: str) -> Column:
+    """Kind, start, end (code points, end exclusive) and text of every match in the pieces."""
 
+    # Starts are gathered as text, in short stretches, as adding to an array or a long text copies all of it.
+    def add(seen: Column, piece: Column) -> Column:
+        start = seen["end"] + F.length(piece["between"])
+        grown = F.concat(seen["short"], start.cast("string"), F.lit(","))
+        full = F.length(grown) > 4000
+        return F.struct(
+            (start + F.length(piece["found"])).alias("end"),
+            F.when(full, F.concat(seen["long"], grown)).otherwise(seen["long"]).alias("long"),
+            F.when(full, "").otherwise(grown).alias("short"),
+        )
 
-def _blanked(text: Column, spans: Column) -> Column:
-    """The text with blanks in place of the spans, so that all other places stay the same."""
+    matches = F.filter(pieces, lambda p: p["found"].isNotNull())
+    begin = F.struct(F.lit(0).alias("end"), F.lit("").alias("long"), F.lit("").alias("short"))
+    starts = F.split(F.aggregate(matches, begin, add, lambda seen: F.concat(seen["long"], seen["short"])), ",")
 
-    def cut(seen: Column, span: Column) -> Column:
-        start, end = F.greatest(span["start"], seen["end"]), F.greatest(span["end"], seen["end"])
-        between = F.substring(text, seen["end"] + 1, start - seen["end"])
-        return F.struct(end.alias("end"), F.concat(seen["out"], between, F.repeat(F.lit(" "), end - start)).alias("out"))
+    def span(match: Column) -> Column:
+        start = match["start"].cast("int")
+        return F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(match["found"])).alias("end"), match["found"].alias("found"))
 
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
-    rest = lambda seen: F.concat(seen["out"], F.substring(text, seen["end"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(ordered, F.struct(F.lit(0).alias("end"), F.lit("").alias("out")), cut, rest)).otherwise(text)
+    # The text of starts ends in a comma, so that one more piece than matches comes out of it.
+    return F.transform(F.filter(F.arrays_zip(starts.alias("start"), matches["found"].alias("found")), lambda m: m["found"].isNotNull()), span)
+
+
+def _long_enough(found: Column, kind: str) -> Column:
+    pattern, group, length = PATTERNS[kind]
+    return F.length(F.regexp_extract(found, pattern, group)) >= length
+
+
+def _blanked(text: Column, kind: str) -> Column:
+    """The text with blanks in place of secrets of a known form, so that all other places stay the same."""
+    blank = lambda found: F.when(_long_enough(found, kind), F.repeat(F.lit(" "), F.length(found))).otherwise(found)
+    whole = F.array_join(F.transform(_cut(text, PATTERNS[kind][0]), lambda p: F.concat(p["between"], F.coalesce(blank(p["found"]), F.lit("")))), "")
+    return F.when(text.rlike(PATTERNS[kind][0]), whole).otherwise(text)
 
 
 def find_secrets(docs: DataFrame, model: list[float], least: float = 25.0) -> DataFrame:
@@ -141,18 +157,20 @@ def find_secrets(docs: DataFrame, model: list[float], least: float = 25.0) -> Da
     """
     kinds = list(PATTERNS)
     rank = lambda kind: F.array_position(F.array(*map(F.lit, [*kinds, RANDOM])), kind)
-    made = {f"_{k}": _matches(F.coalesce("text", F.lit("")), k, PATTERNS[k][0]) for k in kinds}
+    none = F.expr("cast(array() as array<struct<kind:string, start:int, end:int, found:string>>)")
 
-    def long_enough(kind: str) -> Column:
-        pattern, group, length = PATTERNS[kind]
-        return F.filter(F.col(f"_{kind}"), lambda s: F.length(F.regexp_extract(s["found"], pattern, group)) >= length)
+    def spans_of(text: Column, kind: str, pattern: str, keep: Callable[[Column], Column]) -> Column:
+        return F.when(text.rlike(pattern), F.filter(_spans(_cut(text, pattern), kind), lambda s: keep(s["found"]))).otherwise(none)
 
-    kept = docs.drop("spans").withColumns(made).withColumn("_base", F.concat(*map(long_enough, kinds)))
-    kept = kept.withColumn("_rest", _blanked(F.coalesce("text", F.lit("")), F.col("_base"))).withColumn(f"_{RANDOM}", _matches(F.col("_rest"), RANDOM, CANDIDATE))
-    judged = F.filter(F.col(f"_{RANDOM}"), lambda s: log_ratio(s["found"], model) >= least)
-    ordered = F.array_sort(F.transform(F.concat("_base", judged), lambda s: F.struct(s["start"].alias("start"), rank(s["kind"]).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    text = F.coalesce("text", F.lit(""))
+    base = F.concat(*[spans_of(text, k, PATTERNS[k][0], lambda found, k=k: _long_enough(found, k)) for k in kinds])
+    kept = docs.drop("spans").withColumns({"_base": base, "_rest": text})
+    for kind in kinds:
+        kept = kept.withColumn("_rest", _blanked(F.col("_rest"), kind))
+    judged = spans_of(F.col("_rest"), RANDOM, CANDIDATE, lambda found: log_ratio(found, model) >= least)
+    ordered = F.array_sort(F.transform(F.concat("_base", "_random"), lambda s: F.struct(s["start"].alias("start"), rank(s["kind"]).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"))))
     spans = F.transform(ordered, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return kept.withColumn("spans", spans).drop("_base", "_rest", f"_{RANDOM}", *made)
+    return kept.withColumn("_random", judged).withColumn("spans", spans).drop("_base", "_rest", "_random")
 
 
 def redact(found: DataFrame, mark: str = "[secret]") -> DataFrame:
