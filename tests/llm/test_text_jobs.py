@@ -84,6 +84,38 @@ def test_unlabelled_documents_stay(spark, docs):
     assert [(r.doc_id, r.lang) for r in kept.orderBy("doc_id").collect()] == [(k, None) for k, t in enumerate(TEXTS) if re.search("[a-z]", t or "")]
 
 
+def test_pipeline_keeps_what_it_is_given(spark, scratch_dir):
+    # Texts, keys and columns are made up for this test; the columns bear names that operators use themselves.
+    key = "q7Zt0pXv9LwB2nRk4YsD8hUj"
+    texts = [None, "", "12 %", " ".join(BASE), " ".join(BASE), " ".join(BASE[:-1] + ["snow"]), " ".join(BASE[::-1]) + f" token={key}", "one two", "three four"]
+    rows = [(k, t, "en" if k % 2 else None, k + 0.5, f"span {k}", k, {"en": k}, k) for k, t in enumerate(texts)]
+    names = "doc_id long, text string, lang string, score double, spans string, _row long, languages map<string,int>, others int"
+    docs = spark.createDataFrame(rows, names)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "")
+        assert docs.columns == [n.split(" ")[0] for n in names.split(", ")]
+    kept = {r.doc_id: r for r in docs.collect()}
+    assert sorted(kept) == [3, 6, 7, 8] and kept[6].text.endswith(" [secret]") and kept[7].text == "one two"
+    assert all(tuple(r)[3:] == rows[k][3:] and r.lang == "en" for k, r in kept.items())
+    docs.write.parquet(f"{scratch_dir}/corpus/documents.parquet")
+    model, found = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), {}
+    for piece in corpus_pipeline.run(spark, f"{scratch_dir}/corpus").orderBy("doc_id", "start").collect():
+        found.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
+    assert found == {k: [*model.encode(r.text, add_special_tokens=False).ids, 1] for k, r in kept.items()}
+
+
+def test_secrets_in_long_texts_equal_a_plain_search(spark):
+    # The checksums and passwords are made up for this test.
+    lines = [f"{k} é sum {k:032x}{'ab' * (k % 3)} password={k:07d}{k % 10 * 'x'} AKIA{k:011d}{k % 9 * 'Z'}" for k in range(3000)]
+    text = "\n".join(lines)
+    want = []
+    for kind, (pattern, group, least) in secrets.PATTERNS.items():
+        want += [(m.start(), m.end(), kind) for m in re.finditer(pattern, text) if len(m.group(group)) >= least]
+    found = secrets.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string"), [0.0] * secrets.CODES**2).first().spans
+    order = [*secrets.PATTERNS]
+    assert [(s.start, s.end, s.kind) for s in found] == sorted(want, key=lambda s: (s[0], order.index(s[2])))
+
+
 def test_order_minhash_notices_order(docs, nothing):
     sketch = order_minhash.OrderMinHash().sketch
     alike = lambda a, b: float((sketch(a) == sketch(b)).mean())
