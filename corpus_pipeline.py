@@ -12,28 +12,41 @@ from spendrisk.llm.batches import tokenizer_file
 from spendrisk.session import checkpoint_dir
 
 
+def _set_apart(docs: DataFrame, *used: str) -> DataFrame:
+    """The ``used`` columns, with all others inside ``others``, where no operator meets their names."""
+    return docs.select(*used, F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c not in used]).alias("others"))
+
+
+def _put_back(docs: DataFrame, columns: list[str], *used: str) -> DataFrame:
+    """The given columns, after ``_set_apart`` with the same ``used`` ones."""
+    return docs.select(*[F.col(c) if c in used else F.col("others")[c].alias(c) for c in columns])
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a language, and fill in a missing ``lang``.
 
     If no document is labelled, those with a letter stay, without a language.
     """
-    model = languages.train(docs)
+    used = ("doc_id", "text", "lang")
+    model = languages.train(docs.select(*used))
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    named = languages.identify(docs, model).where(F.col("lang_pred") != languages.UNDETERMINED)
-    return named.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    named = languages.identify(_set_apart(docs, *used), model).where(F.col("lang_pred") != languages.UNDETERMINED)
+    return _put_back(named.withColumn("lang", F.coalesce("lang", "lang_pred")), docs.columns, *used)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return near_duplicates.drop_near_duplicates(docs).select(docs.columns)
+    used = ("doc_id", "text")
+    return _put_back(near_duplicates.drop_near_duplicates(_set_apart(docs, *used)), docs.columns, *used)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace secrets in the texts by a mark."""
+    """Replace secrets in the texts by a mark, and count ``n_chars`` again where there is such a column."""
+    used = ("doc_id", "text")
     model = secrets.fit_model(secrets.random_strings(spark).union(secrets.ordinary_words(docs)))
-    clean = secrets.redact(secrets.find_secrets(docs, model))
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    clean = _put_back(secrets.redact(secrets.find_secrets(_set_apart(docs, *used), model)), docs.columns, *used)
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
