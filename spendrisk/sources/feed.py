@@ -91,8 +91,9 @@ def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = True) -> Da
     names = [c for c in out.columns if c != "_broken"]
     position = F.when(F.col("row_index").rlike(r"^-?[0-9]+\z"), F.col("row_index").try_cast("long"))
     repeated = F.lit(True)
-    for name, header in zip(names, text.columns):
-        repeated &= F.col(f"`{name}`").eqNullSafe(F.lit(header))
+    for place, (name, header) in enumerate(zip(names, text.columns)):
+        # Spark numbers columns without a name, whose header is empty.
+        repeated &= F.col(f"`{name}`").eqNullSafe(F.lit(None if header == f"_c{place}" else header))
     damage = (
         F.when(F.col("_broken").isNotNull(), F.lit("wrong_field_count"))
         .when(repeated, F.lit("repeated_header"))
