@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from spendrisk.config import DEFAULT_CONFIG
 from spendrisk.operators.evaluation import roc_auc_exact
 from spendrisk.operators.profiles import profile_differences
 from spendrisk.plans import feed_reports, model_jobs
 from spendrisk.sources.exports import read_score_table
-from spendrisk.sources.feed import clean_feed, read_feed_csv
+from spendrisk.sources.feed import clean_feed, clean_transactions, read_feed, read_feed_csv
 from tests.conftest import data_root
 
 
@@ -71,3 +73,14 @@ def test_overlapping_runs_add_each_transaction_once(spark, scratch_dir):
         model_jobs.append_scores(spark, rows.where(F.col("txn_id").between(low, high - 1)), export)
         assert read_score_table(spark, export).count() == held
     assert read_score_table(spark, export).select("amt").distinct().count() == 400
+
+
+def test_running_a_month_again_leaves_every_score_once(spark, scratch_dir):
+    raw = read_feed(spark, str(data_root() / "sf0.001" / "card_txns.parquet"))
+    cfg, out = replace(DEFAULT_CONFIG, num_trees=5, max_depth=4), f"{scratch_dir}/monthly-{uuid.uuid4().hex}"
+    scores = model_jobs.retrain_and_score(spark, raw, out, "2024-06", cfg)
+    clean = clean_transactions(raw, keep=("posted_at",))
+    model_jobs.retrain_and_score_month(spark, clean, "2024-06", out, cfg)
+    want = {(r.txn_id, r.month) for r in clean.where("posted_at >= timestamp'2024-06-01'").select("txn_id", F.date_format("posted_at", "yyyy-MM").alias("month")).collect()}
+    found = [(r.txn_id, r.run_month) for r in spark.read.schema(scores.schema).parquet(f"{out}/scores").collect()]
+    assert len(found) == len(want) > 0 and set(found) == want
