@@ -319,7 +319,11 @@ def card_features(clean: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """
     keyed = with_time_keys(clean).withColumn("is_impulse_cat", impulse_flag(F.col("category"), cfg))
     stats = stash(card_statistics(keyed, cfg), "card-stats")
-    hist = history_windows(keyed, stats, cfg)
+    return with_row_features(history_windows(keyed, stats, cfg), cfg)
+
+
+def with_row_features(hist: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Add the features that follow from a row and its history features."""
     long_ = cfg.long_window_rows
     out = hist.withColumns(calendar_columns(F.col("ts"), cfg)).withColumns(
         {
