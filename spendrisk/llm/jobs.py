@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spendrisk.llm import bpe, filter_audit, languages, licenses, near_duplicates, packing, quality_trees, secrets, sharding, vector_links, warc, whitening
 from spendrisk.llm.batches import tokenizer_file
-from spendrisk.session import checkpoint_dir
+from spendrisk.session import checkpoint_dir, stash
 
 SHARDS = [f"shard-{k:04d}" for k in range(256)]
 
@@ -78,12 +78,13 @@ def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.write_pages(_table(spark, data_dir, "pages"), path, date="2024-01-01T00:00:00Z")
     found = warc.captures(warc.read_records(spark, path)).select(
         "record_id",
-        F.regexp_extract("metadata.fields", r"page-id: (-?\d+)", 1).try_cast("long").alias("page_id"),
+        F.regexp_extract(F.get("metadata.fields", F.lit(0)), r"page-id: (-?\d+)", 1).try_cast("long").alias("page_id"),
         "payload_bytes",
         "payload_digest",
         F.col("type").alias("record_type"),
         "refers_to",
     )
+    found = stash(found, "captures")  # so that the archives are parsed once
     named = found.where("record_type = 'response'").select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("response_page"))
     return found.join(named, "refers_to", "left").select("page_id", "payload_bytes", "payload_digest", "record_type", F.col("response_page").alias("refers_to"))
 

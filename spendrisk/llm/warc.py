@@ -3,14 +3,17 @@
 Each page becomes three records: the request, the response and a metadata record,
 both of the others naming the response as concurrent. Pages whose payload another
 page already holds become revisits, which name that response and carry no payload.
-Reading joins the records of a capture through those identifiers, in whatever
+Reading gathers the records of a capture through those identifiers, in whatever
 order and file they lie.
+
+Each record is a gzip member of its own, as archive readers expect that seek to a record.
 """
 
 from __future__ import annotations
 
 import gzip
 from collections.abc import Iterator
+from io import BytesIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,6 +22,8 @@ from pyspark.sql import functions as F
 VERSION = "WARC/1.1"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 END = "\r\n\r\n"
+#: Bytes that are unpacked at a time, and of payloads in one batch of parsed records.
+BLOCK = 8_000_000
 #: Columns of a parsed record and the header or part that each holds.
 RECORD_SCHEMA = (
     "type string, record_id string, concurrent_to string, refers_to string, uri string, date string, "
@@ -50,18 +55,22 @@ def _record(kind: Column | str, record_id: Column, date: str, uri: Column, conte
     return F.concat(head, F.lit(END), block)
 
 
-def write_pages(pages: DataFrame, path: str, date: str, least_bytes: int = 100, pages_per_file: int = 5_000) -> None:
+def write_pages(pages: DataFrame, path: str, date: str, least_bytes: int = 100, bytes_per_file: int = 100_000_000) -> None:
     """Write ``pages`` (page_id, url, html) as gzipped archives in the new folder ``path``.
 
     Of pages with equal payloads of at least ``least_bytes``, the one with the
     smallest page_id is a response and the others revisit it. A null html is an
     empty payload, a null url leaves out the header. Every row is a capture; equal
     rows are numbered. A page without page_id is always a response.
+
+    A file holds as many captures as pages of average size fill ``bytes_per_file``. Its name
+    ends in .txt, as Spark's text writer names it.
     """
     html = F.coalesce("html", F.lit(""))
     # A null url and an empty one differ.
     pages = pages.select("page_id", "url", html.alias("html"), F.coalesce(F.concat(F.lit("url "), "url"), F.lit("")).alias("place"))
     digests = pages.select("page_id", "place", F.sha2("html", 256).alias("digest"), F.octet_length("html").alias("size"))
+    rows, size = digests.agg(F.count(F.lit(1)), F.sum(F.col("size") + 1)).first()
     repeated = (
         digests.where((F.col("size") >= least_bytes) & F.col("page_id").isNotNull())
         .groupBy("digest")
@@ -120,22 +129,44 @@ def write_pages(pages: DataFrame, path: str, date: str, least_bytes: int = 100,
         F.concat(F.lit("page-id: "), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit("\r\n")),
         WARC_Concurrent_To=capture_id,
     )
-    (
-        captures.select(F.concat_ws(END, request, response, metadata).alias("value"))
-        .write.option("lineSep", END)
-        .option("compression", "gzip")
-        .option("maxRecordsPerFile", pages_per_file)
-        .text(path)
-    )
+    packed = captures.select(request.alias("request"), response.alias("response"), metadata.alias("metadata")).mapInArrow(_pack, "value binary")
+    # The text writer puts the separator after each value and leaves the bytes as they are.
+    text = packed.select(F.col("value").cast("string"))
+    text.write.option("lineSep", "\0").option("maxRecordsPerFile", max(1, bytes_per_file * rows // (size or 1))).text(path, compression="none")
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records of each row as gzip members, one after the other, without a last zero byte.
+
+    A member ends with the four bytes of its length, of which the last is zero below
+    16 MB. The last record of a row is the short metadata record, so that a zero byte
+    after each value completes it.
+    """
+    for batch in batches:
+        for start in range(0, batch.num_rows, 100):
+            rows = zip(*[column.to_pylist() for column in batch.slice(start, 100).columns])
+            members = [b"".join(gzip.compress((record + END).encode(), 6, mtime=0) for record in row)[:-1] for row in rows]
+            yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["value"])
 
 
 def parse_archive(data: bytes) -> Iterator[tuple]:
     """Records of one archive, in the columns of ``RECORD_SCHEMA``.
 
     Content-Length alone says where a record ends. A cut-off last record is left out.
+    Unpacked are only a block of bytes or the record at hand.
     """
-    if data[:2] == b"\x1f\x8b":
-        data = gzip.decompress(data)
+    stream = gzip.open(BytesIO(data)) if data[:2] == b"\x1f\x8b" else BytesIO(data)
+    rest = b""
+    # Reading as much again as is there keeps the time linear for records of many blocks.
+    while block := stream.read(max(BLOCK, len(rest))):
+        rest, at = rest + block, 0
+        for row, at in _records(rest):
+            yield row
+        rest = rest[at:]
+
+
+def _records(data: bytes) -> Iterator[tuple[tuple, int]]:
+    """The complete records in ``data``, each with the place where it ends."""
     view, at = memoryview(data), 0
     while (begin := data.find(b"WARC/", at)) >= 0 and (end := data.find(b"\r\n\r\n", begin)) >= 0:
         lines = data[begin:end].decode("utf-8", "replace").split("\r\n")[1:]
@@ -153,14 +184,14 @@ def parse_archive(data: bytes) -> Iterator[tuple]:
             http_length = int(sizes[0]) if sizes and sizes[0].isdigit() else None
         elif head.get("content-type") == "application/warc-fields":
             fields = data[start:at].decode("utf-8", "replace")
-        yield (*[head.get(name) for name in HEADERS.values()], http_length, fields, bytes(view[start:at]))
+        yield (*[head.get(name) for name in HEADERS.values()], http_length, fields, bytes(view[start:at])), at
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the archives in a folder, plain or gzipped.
 
-    A file is read by one task and held in its memory, as archives are written in
-    files of bounded size.
+    A file is read by one task and held packed in its memory, as archives are written
+    in files of bounded size.
     """
     names = [field.split(" ")[0] for field in RECORD_SCHEMA.split(", ")]
     files = spark.read.format("binaryFile").load(path).select("content")
@@ -173,7 +204,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                 for row in parse_archive(content.as_py()):
                     rows.append(row)
                     size += len(row[-1])
-                    if size > 8_000_000:
+                    if size > BLOCK:
                         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
                         rows, size = [], 0
                 if rows:
@@ -183,24 +214,38 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def captures(records: DataFrame) -> DataFrame:
-    """One nested row per capture: its response or revisit with the concurrent request and metadata.
+    """One nested row per capture: its response or revisit with the concurrent requests and metadata.
 
     Columns: record_id, uri, date, type, refers_to (record id), payload_bytes and
     payload_digest (bare hex) of the full payload, payload (null for a revisit),
-    and the structs request and metadata, null where the archive has none.
+    and the arrays requests and metadata, ordered by record id and empty where the
+    archive has none. Records that name no response of the archives are left out, and a
+    record that is there more than once counts once. ``records`` is read a single time.
     """
     is_response = F.col("type") == "response"
-    main = records.where(F.col("type").isin("response", "revisit")).select(
-        "record_id",
+    is_main = F.col("type").isin("response", "revisit")
+    main = F.struct(
         "uri",
         "date",
         "type",
         "refers_to",
         F.when(is_response, F.octet_length("payload").cast("long")).otherwise(F.col("http_length")).alias("payload_bytes"),
         F.when(is_response, F.sha2("payload", 256)).otherwise(F.regexp_replace("declared_digest", "^sha256:", "")).alias("payload_digest"),
-        F.when(is_response, F.col("payload")).alias("payload"),
     )
-    concurrent = lambda kind, *columns: records.where(F.col("type") == kind).select(
-        F.col("concurrent_to").alias("record_id"), F.struct(F.col("record_id"), *columns).alias(kind)
+    # A response without an identifier is a capture of its own.
+    own = F.coalesce("record_id", F.concat(F.lit("unnamed "), F.monotonically_increasing_id().cast("string")))
+    keyed = records.withColumn("capture", F.when(is_main, own).otherwise(F.col("concurrent_to"))).withColumn("main", F.when(is_main, main))
+    concurrent = lambda kind, *columns: F.array_sort(F.collect_set(F.when(F.col("type") == kind, F.struct("record_id", *columns))))
+    return (
+        keyed.where("capture is not null")
+        .groupBy("capture")
+        .agg(
+            F.max(F.when(is_main, F.col("record_id"))).alias("record_id"),
+            F.max("main").alias("main"),
+            F.max_by(F.when(is_response, F.col("payload")), "main").alias("payload"),
+            concurrent("request", "date", "payload").alias("requests"),
+            concurrent("metadata", "fields").alias("metadata"),
+        )
+        .where("main is not null")
+        .select("record_id", "main.*", "payload", "requests", "metadata")
     )
-    return main.join(concurrent("request", "date", "payload"), "record_id", "left").join(concurrent("metadata", "fields"), "record_id", "left")
