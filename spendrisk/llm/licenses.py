@@ -180,18 +180,24 @@ def fit_model(labelled: DataFrame, wrong: float = 0.01) -> LicenseModel:
 
 
 def notices(docs: DataFrame) -> DataFrame:
-    """doc_id, paragraph (from 0) and words of every sentence and every line that speaks of licences.
+    """doc_id, paragraph (from 0), words and passage of every sentence and every line that speaks of licences.
 
     Sentences make wrapped notices whole; lines part notices that no full stop
-    divides. Each word that speaks of licences comes with the words around it.
+    divides. Each word that speaks of licences comes with the words around it, and with
+    as many more in ``passage`` as the longest template has.
     """
     paragraphs = docs.where(F.col("text").rlike(CUES)).select("doc_id", F.posexplode(F.split("text", GAP)).alias("paragraph", "piece")).where(F.col("piece").rlike(CUES))
     both = F.array_distinct(F.concat(F.split("piece", "\n"), F.split(F.regexp_replace("piece", BREAK, " "), SENTENCE_END)))
     pieces = paragraphs.select("doc_id", "paragraph", F.explode(both).alias("piece")).where(F.col("piece").rlike(CUES)).withColumn("words", words(F.col("piece")))
     places = F.filter(F.sequence(F.lit(1), F.size("words")), lambda k: F.get("words", k - 1).rlike(CUE_WORDS))
-    start = F.greatest(F.col("at") - AROUND, F.lit(1))
+    longest = max(len(notice.split()) for family in TEMPLATES.values() for notice in family)
+
+    def around(reach: int) -> Column:
+        start = F.greatest(F.col("at") - reach, F.lit(1))
+        return F.slice("words", start, F.col("at") + reach + 1 - start)
+
     return pieces.select("doc_id", "paragraph", "words", F.explode(places).alias("at")).select(
-        "doc_id", "paragraph", F.slice("words", start, F.col("at") + AROUND + 1 - start).alias("words")
+        "doc_id", "paragraph", around(AROUND).alias("words"), around(max(AROUND, longest)).alias("passage")
     )
 
 
@@ -200,19 +206,19 @@ def find_licenses(docs: DataFrame, model: LicenseModel, least_shared: float = 0.
 
     ``shared`` is the share of the word pairs of the family's closest template that the
     passage holds, ``least_shared`` or more; without one the family is ``unknown`` and
-    ``shared`` is 0. Texts without a notice,
-    null and empty ones too, give no rows.
+    ``shared`` is 0. Texts without a notice, null and empty ones too, give no rows.
     """
     pairs = lambda w: F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(F.size(w) - 1, F.lit(1))), lambda k: F.array_join(F.slice(w, k, 2), " ")))
     qualifiers = lambda w: F.array_sort(F.array_intersect(w, F.array(*map(F.lit, QUALIFIERS))))
     place = F.array_position(F.array(*map(F.lit, model.families)), F.col("family")).cast("int")
-    template = F.struct("family", place.alias("place"), pairs(F.col("words")).alias("pairs"), F.filter("words", lambda w: w.rlike(TELLING)).alias("telling"), qualifiers(F.col("words")).alias("qualifiers"))
+    template = F.struct("family", place.alias("place"), pairs(F.col("words")).alias("pairs"), F.filter("words", lambda w: w.rlike(TELLING)).alias("telling"), qualifiers(F.col("words")).alias("qualifiers"), (F.size("words") > AROUND).alias("long"))
     known = templates(docs.sparkSession).agg(F.collect_list(template).alias("_templates"))
-    passages = model.classify(notices(docs)).withColumnsRenamed({"family": "_family"}).withColumns({"_pairs": pairs(F.col("words")), "_qualifiers": qualifiers(F.col("words"))})
+    passages = model.classify(notices(docs)).withColumnsRenamed({"family": "_family"}).withColumns({"_pairs": pairs(F.col("words")), "_more": pairs(F.col("passage")), "_qualifiers": qualifiers(F.col("words"))})
     fits = lambda t: (F.size(F.array_except(t["telling"], "words")) == 0) & (t["qualifiers"] == F.col("_qualifiers"))
+    held = lambda t: F.array_intersect(t["pairs"], F.when(t["long"], F.col("_more")).otherwise(F.col("_pairs")))
     compared = F.transform(
         F.filter("_templates", fits),
-        lambda t: F.struct(F.get("chances", t["place"] - 1).alias("chance"), (F.size(F.array_intersect(t["pairs"], "_pairs")) / F.size(t["pairs"])).alias("shared"), t["family"].alias("family")),
+        lambda t: F.struct(F.get("chances", t["place"] - 1).alias("chance"), (F.size(held(t)) / F.size(t["pairs"])).alias("shared"), t["family"].alias("family")),
     )
     best = F.array_max(F.filter(compared, lambda t: t["shared"] >= least_shared))
     found = passages.crossJoin(F.broadcast(known)).withColumn("_best", F.when(F.col("_family") != UNKNOWN, best))
@@ -220,10 +226,15 @@ def find_licenses(docs: DataFrame, model: LicenseModel, least_shared: float = 0.
 
 
 def document_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
-    """One row per document: doc_id, licenses (families found, sorted) and notices (paragraphs that speak of licences)."""
-    found = find_licenses(docs, model).groupBy("doc_id").agg(
+    """One row per document: doc_id, licenses (families found, sorted) and notices (paragraphs that speak of licences).
+
+    Ids may be null or repeated; each row has the licences of its own text.
+    """
+    # Nulls inside a struct equal each other, so rows without an id find their text again.
+    row = F.struct("doc_id", F.md5("text").alias("text"))
+    found = find_licenses(docs.select(row.alias("doc_id"), "text"), model).groupBy(F.col("doc_id").alias("row")).agg(
         F.array_sort(F.collect_set(F.when(F.col("family") != UNKNOWN, F.col("family")))).alias("licenses"), F.size(F.collect_set("paragraph")).cast("long").alias("notices")
     )
-    return docs.select("doc_id").join(found, "doc_id", "left").select(
+    return docs.select("doc_id", row.alias("row")).join(found, "row", "left").select(
         "doc_id", F.coalesce("licenses", F.expr("cast(array() as array<string>)")).alias("licenses"), F.coalesce("notices", F.lit(0)).alias("notices")
     )

@@ -184,6 +184,16 @@ def test_licenses(spark):
     assert found == {0: [], 1: [], 2: ["MIT"], 3: [], 4: ["Apache-2.0", "proprietary"]}
 
 
+def test_long_notices_and_rows_without_ids_of_their_own(spark):
+    plain = [(k, f"{' '.join(BASE[k % 9:])}\n{' '.join(BASE[: 5 + k % 11])}") for k in range(60)]
+    model = licenses.fit_model(licenses.training_rows(spark.createDataFrame(plain, "doc_id long, text string")))
+    # Made up for this test: a changed beginning, so that only the longest template of the family confirms the notice.
+    changed = licenses.TEMPLATES["MIT"][-1].replace("hereby granted", "now given").replace("any person obtaining", "everyone receiving")
+    rows = [(None, changed), (None, "Some words."), (None, "All rights reserved."), (1, "Released under the MIT License."), (1, "Licensed under CC BY 4.0."), (1, None), (1, None)]
+    found = licenses.document_licenses(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
+    assert sorted((r.doc_id or 0, r.licenses) for r in found) == [(0, []), (0, ["MIT"]), (0, ["proprietary"]), (1, []), (1, []), (1, ["CC-BY"]), (1, ["MIT"])]
+
+
 def test_wrapped_license_headers_keep_their_family(spark):
     # The programs and their owners are made up for this test.
     gnu = " * This {0} is free software{2} you can redistribute it and/or\n * modify it under the terms of the GNU {1}General Public\n * License as published by the Free Software Foundation{3} either\n * version {4} of the License, or (at your option) any later version.\n *\n * It is distributed in the hope that it will be useful,\n * but WITHOUT ANY WARRANTY."
