@@ -138,15 +138,15 @@ def signatures(docs: DataFrame, shingles: Shingles) -> DataFrame:
 
 
 def _gram_sets(docs: DataFrame, shingles: Shingles) -> DataFrame:
-    """doc_id and its n-gram hashes as binary."""
+    """gram_set, as in ``signatures``, and the n-gram hashes themselves as binary, once for each set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
                 sets = [s.tobytes() for s in shingles.gram_sets(texts(part, "text"))]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "set"])
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()) for x in (map(xxhash.xxh128_digest, sets), sets)], ["gram_set", "set"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, set binary")
+    return docs.select("text").mapInArrow(run, "gram_set binary, set binary").groupBy("gram_set").agg(F.first("set").alias("set"))
 
 
 def _first_meetings(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -188,13 +188,15 @@ def near_duplicates(docs: DataFrame, shingles: Shingles = Shingles(), block: int
     ``class_id`` is the smallest doc_id that the document reaches through links,
     itself included; ``n_links`` counts the other documents it is linked to
     directly, exact copies among them. Texts without a word (null and empty ones
-    too) have no links. Documents have distinct ids.
+    too) have no links. Every row is a document, also where ids repeat or are null;
+    a class has a null id only if all of its documents do.
     """
     signed = stash(signatures(docs, shingles), "signatures")
     classes = stash(
         signed.where("grams > 0")
         .groupBy("gram_set")
-        .agg(F.min("doc_id").alias("member"), F.count("*").alias("copies"), F.first("grams").alias("grams"), F.first("bands").alias("bands")),
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("grams").alias("grams"), F.first("bands").alias("bands"))
+        .withColumn("member", F.monotonically_increasing_id()),  # fixed once written
         "gram-classes",
     )
     buckets = classes.select("member", F.posexplode("bands").alias("band", "bucket"))
@@ -225,8 +227,9 @@ def near_duplicates(docs: DataFrame, shingles: Shingles = Shingles(), block: int
 
     candidates = dealt.join(classes.select("member", "copies", "grams", "bands"), "member")
     meetings = stash(together(candidates).mapInArrow(meet, candidates.schema), "meetings")
-    involved = meetings.select(F.col("member").alias("doc_id")).distinct()
-    sets = stash(_gram_sets(docs.join(involved, "doc_id", "left_semi"), shingles), "gram-sets").withColumnRenamed("doc_id", "member")
+    involved = classes.join(meetings.select("member").distinct(), "member", "left_semi").select("member", "gram_set", F.col("doc_id").alias("first_id"))
+    texts_of = docs.join(involved.select("first_id").distinct(), F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    sets = stash(involved.join(_gram_sets(texts_of, shingles), "gram_set").select("member", "set"), "gram-sets")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, "meeting"):
@@ -244,10 +247,11 @@ def near_duplicates(docs: DataFrame, shingles: Shingles = Shingles(), block: int
             yield pa.RecordBatch.from_arrays([pa.array(x[linked]) for x in (member, links, root)], ["member", "links", "root"])
 
     found = stash(together(meetings.join(sets, "member")).mapInArrow(verify, "member long, links long, root long"), "links")
-    components = connected_components(found.select("member", "root")).select(F.col("node").alias("member"), "component")
-    linked = classes.select("gram_set", "member", "copies").join(found.groupBy("member").agg(F.sum("links").alias("links")), "member", "left")
-    named = linked.join(components, "member", "left").select(
-        "gram_set", F.coalesce("component", "member").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+    reached = connected_components(found.select("member", "root")).select(F.col("node").alias("member"), "component").join(classes.select("member", "doc_id"), "member")
+    lowest = reached.groupBy("component").agg(F.min("doc_id").alias("lowest"))
+    linked = classes.select("gram_set", "member", "doc_id", "copies").join(found.groupBy("member").agg(F.sum("links").alias("links")), "member", "left")
+    named = linked.join(reached.join(lowest, "component").select("member", "lowest"), "member", "left").select(
+        "gram_set", F.coalesce("lowest", "doc_id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
     has_words = F.col("grams") > 0
     return signed.join(named, "gram_set", "left").select(
