@@ -25,6 +25,7 @@ RANDOM = "random"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 MARKS = "+/_=-"  # those of them that aren't letters or digits
 FIRST, CODES = 32, 95  # printable ASCII
+RUN = 256  # places cut out of a text together
 
 
 def random_strings(spark, count: int = 3_000) -> DataFrame:
@@ -176,11 +177,33 @@ def find_secrets(docs: DataFrame, model: list[float], least: float = 25.0) -> Da
 def redact(found: DataFrame, mark: str = "[secret]") -> DataFrame:
     """Replace every span of ``text`` by ``mark`` and drop ``spans``; overlapping spans become one mark."""
 
-    def cut(seen: Column, span: Column) -> Column:
+    # What stays, as places "start:end,". They are gathered like the starts in ``_spans``.
+    def keep(seen: Column, span: Column) -> Column:
         fresh = span["start"] >= seen["end"]
-        between = F.substring("text", seen["end"] + 1, span["start"] - seen["end"])
-        return F.struct(F.greatest(seen["end"], span["end"]).alias("end"), F.when(fresh, F.concat(seen["out"], between, F.lit(mark))).otherwise(seen["out"]).alias("out"))
+        grown = F.when(fresh, F.concat(seen["short"], seen["end"].cast("string"), F.lit(":"), span["start"].cast("string"), F.lit(","))).otherwise(seen["short"])
+        full = F.length(grown) > 4000
+        return F.struct(
+            F.greatest(seen["end"], span["end"]).alias("end"),
+            F.when(full, F.concat(seen["long"], grown)).otherwise(seen["long"]).alias("long"),
+            F.when(full, "").otherwise(grown).alias("short"),
+        )
+
+    begin = F.struct(F.lit(0).alias("end"), F.lit("").alias("long"), F.lit("").alias("short"))
+    last = lambda seen: F.concat(seen["long"], seen["short"], seen["end"].cast("string"), F.lit(":"), F.length("text").cast("string"))
+    places = F.transform(
+        F.split(F.aggregate("spans", begin, keep, last), ","),
+        lambda p: F.struct(F.substring_index(p, ":", 1).cast("int").alias("start"), F.substring_index(p, ":", -1).cast("int").alias("end")),
+    )
+
+    # Finding a place takes time in proportion to the text before it, so runs of places are cut out first.
+    def run_of(places: Column, first: Column) -> Column:
+        run = F.slice(places, first + 1, RUN)
+        low = F.get(run, F.lit(0))["start"]
+        return F.struct(run.alias("places"), low.alias("low"), F.substring("text", low + 1, F.element_at(run, -1)["end"] - low).alias("part"))
+
+    def pieces(run: Column) -> Column:
+        return F.array_join(F.transform(run["places"], lambda p: F.substring(run["part"], p["start"] - run["low"] + 1, p["end"] - p["start"])), mark)
 
-    rest = lambda seen: F.concat(seen["out"], F.substring("text", seen["end"] + 1, F.length("text")))
-    clean = F.aggregate("spans", F.struct(F.lit(0).alias("end"), F.lit("").alias("out")), cut, rest)
+    runs = lambda places: F.transform(F.sequence(F.lit(0), F.size(places) - 1, F.lit(RUN)), lambda first: run_of(places, first))
+    clean = F.array_join(F.transform(F.flatten(F.transform(F.array(places), runs)), pieces), mark)
     return found.withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(F.col("text"))).drop("spans")
