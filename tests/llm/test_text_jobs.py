@@ -7,12 +7,13 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from spendrisk.llm import bpe, languages, licenses, near_duplicates, order_minhash, packing, secrets, sharding
-from spendrisk.llm.batches import tokenizer_file
+from spendrisk.llm.batches import mix, tokenizer_file
 from tests.conftest import data_root
 
 BASE = "the quick brown fox jumps over the lazy dog while seven grey geese watch from a low stone wall near the old mill and wait for rain".split()
@@ -79,6 +80,14 @@ def test_one_of_each_group_of_near_duplicates_stays(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(7, text), (None, other), (3, "one two"), (3, "three four")], key=str)
 
 
+def test_repeated_and_null_ids_keep_their_own_links(spark):
+    text, near, other = " ".join(BASE), " ".join(BASE[:-1] + ["snow"]), " ".join(BASE[::-1])
+    rows = [(7, text), (7, text), (7, other), (None, near), (9, near), (None, "one two three"), (None, "one two three"), (7, ""), (None, None), (4, other)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    want = [(7, 7, 3), (7, 7, 3), (7, 4, 1), (None, 7, 3), (9, 7, 3), (None, None, 1), (None, None, 1), (7, 7, 0), (None, None, 0), (4, 4, 1)]
+    assert sorted(map(tuple, found), key=str) == sorted(want, key=str)
+
+
 def test_unlabelled_documents_stay(spark, docs):
     kept = corpus_pipeline.identify_languages(spark, docs, "")
     assert [(r.doc_id, r.lang) for r in kept.orderBy("doc_id").collect()] == [(k, None) for k, t in enumerate(TEXTS) if re.search("[a-z]", t or "")]
@@ -114,6 +123,12 @@ def test_secrets_in_long_texts_equal_a_plain_search(spark):
     found = secrets.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string"), [0.0] * secrets.CODES**2).first().spans
     order = [*secrets.PATTERNS]
     assert [(s.start, s.end, s.kind) for s in found] == sorted(want, key=lambda s: (s[0], order.index(s[2])))
+    clean, at = [], 0
+    for start, end, _ in sorted(want):
+        clean += [text[at:start], "[secret]"] if start >= at else []
+        at = max(at, end)
+    redacted = secrets.redact(spark.createDataFrame([(1, text, found), (2, text, []), (3, None, [])], "doc_id long, text string, spans array<struct<kind:string,start:int,end:int>>"))
+    assert {r.doc_id: r.text for r in redacted.collect()} == {1: "".join([*clean, text[at:]]), 2: text, 3: None}
 
 
 def test_order_minhash_notices_order(docs, nothing):
@@ -127,6 +142,23 @@ def test_order_minhash_notices_order(docs, nothing):
     assert order_minhash.fingerprints(nothing, ["text"]).count() == 0
 
 
+def test_order_minhash_sketch_equals_a_plain_one():
+    omh = order_minhash.OrderMinHash(k=4, selected=3, entries=16)
+    for text in [" ".join(BASE), "abcabcabcabc" * 9, "é😀" * 5, "aaaaaaaaaa"]:
+        kmers, seen = omh.kmers(text), {}
+        numbered = [(text[k : k + 4], seen.setdefault(text[k : k + 4], []).append(k) or len(seen[text[k : k + 4]])) for k in range(len(text) - 3)]
+        # Equal k-mers differ by their number, and a numbered k-mer has one hash wherever it stands.
+        assert len(kmers) == len(numbered) == len(set(kmers.tolist()))
+        moved = dict(zip(numbered, kmers.tolist()))
+        assert dict(zip([(text[:4], 1)], omh.kmers(text[:4]).tolist())).items() <= moved.items()
+        for entry, factor in zip(omh.sketch(text).tolist(), omh.factors.tolist()):
+            order = sorted(range(len(kmers)), key=lambda k: (int(kmers[k]) >> 32) * factor % 2**32)[:3]
+            joint = np.zeros(1, dtype=np.uint64)
+            for k in sorted(order):
+                joint = mix(joint * order_minhash.MIX + kmers[k])
+            assert entry == int(joint[0]) >> 48
+
+
 def test_models_tell_random_strings_from_identifiers(spark):
     # Strings and names are made up for this test.
     model = secrets.fit_model(secrets.random_strings(spark).union(secrets.ordinary_words(spark.read.parquet(str(data_root() / "sf0.01" / "documents.parquet")))))
@@ -218,6 +250,16 @@ def test_wrapped_license_headers_keep_their_family(spark):
         assert {r.doc_id: r.licenses for r in found} == {k: [family] for k, (family, _) in enumerate(headers)}
 
 
+def test_every_shard_claims_its_first_free_slot_in_turn():
+    names, slots = ["a", "b", "c", "d"], 31
+    orders = [[(xxhash.xxh64_intdigest(s, seed=1) + n * (xxhash.xxh64_intdigest(s, seed=2) % (slots - 1) + 1)) % slots for n in range(slots)] for s in names]
+    assert all(sorted(order) == list(range(slots)) for order in orders)
+    owner = {}
+    for turn in range(slots):
+        owner[next(slot for slot in orders[turn % 4] if slot not in owner)] = turn % 4
+    assert sharding.lookup_table(names, slots) == [owner[slot] for slot in range(slots)]
+
+
 def test_shards_are_even_and_move_little(docs):
     before, after = (sharding.lookup_table([f"s{k}" for k in range(n)], 10_007) for n in (50, 49))
     counts = np.bincount(before)

@@ -27,7 +27,10 @@ def test_vector_links_equal_brute_force(spark):
     np.fill_diagonal(near, False)
     assert len(found) == len(rows) and near.any()
     assert {k: found[k].n_links for k in found} == {**dict.fromkeys(found, 0), **dict(zip(ids.tolist(), near.sum(axis=1).tolist()))}
-    assert all(found[ids[a]].component_id == found[ids[b]].component_id for a, b in zip(*np.nonzero(near)))
+    smallest = np.arange(len(ids))
+    while (lower := np.where(near, smallest, len(ids)).min(axis=1, initial=len(ids)).clip(max=smallest)).tolist() != smallest.tolist():
+        smallest = lower
+    assert {k: found[k].component_id for k in found} == {**{k: k for k in found}, **dict(zip(ids.tolist(), ids[smallest].tolist()))}
     assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())
     assert vector_links(frame.limit(0)).count() == 0
 
