@@ -208,6 +208,14 @@ def test_languages_and_mixtures(spark, nothing):
     assert languages.train(nothing) is None and languages.identify(nothing, None).count() == 0
 
 
+def test_languages_of_documents_held_out(spark):
+    docs = spark.read.parquet(str(data_root() / "sf0.01" / "documents.parquet")).select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    named = languages.identify(docs.where(held_out), languages.train(docs.where(~held_out))).where("lang is not null and lang_pred != 'und'")
+    right, rows = named.agg(F.sum((F.col("lang") == F.col("lang_pred")).cast("int")), F.count("*")).first()
+    assert rows > 200 and right >= 0.98 * rows
+
+
 def test_licenses(spark):
     plain = [(k, f"{' '.join(BASE[k % 9:])}\n{' '.join(BASE[: 5 + k % 11])}", "") for k in range(60)]
     model = licenses.fit_model(licenses.training_rows(spark.createDataFrame(plain, "doc_id long, text string, lang string")))
