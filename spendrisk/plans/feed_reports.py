@@ -215,7 +215,9 @@ def redelivery_inflation(spark: SparkSession, data_dir: str, cfg: Config = DEFAU
     Of a card's records with one trans_num, the first delivered is the purchase.
     """
     clean = clean_transactions(feed(spark, data_dir), keep=("trans_num",))
-    firsts = clean.groupBy("card_id", "trans_num").agg(F.min("txn_id").alias("txn_id")).select("txn_id")
+    first = F.min("txn_id").over(Window.partitionBy("card_id", "trans_num"))
+    # Written once, as features read their rows several times.
+    purchases = stash(clean.withColumn("first", first).where("txn_id = first").drop("first", "trans_num"), "purchases")
 
     def totals(rows: DataFrame, suffix: str) -> DataFrame:
         return with_label(card_features(rows, cfg), cfg).groupBy("card_id").agg(
@@ -224,7 +226,7 @@ def redelivery_inflation(spark: SparkSession, data_dir: str, cfg: Config = DEFAU
             F.sum("impulse_label").cast("long").alias(f"impulse_count{suffix}"),
         )
 
-    both = totals(clean, "").join(totals(clean.join(firsts, "txn_id", "left_semi"), "_once"), "card_id")
+    both = totals(clean, "").join(totals(purchases, "_once"), "card_id")
     return both.select("card_id", *[f"{name}{suffix}" for name in ("txn_count", "spend", "impulse_count") for suffix in ("", "_once")])
 
 
